@@ -25,7 +25,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -78,6 +78,11 @@ def assert_same(spark_df, con, sql: str, key: list[str] | None = None, tol: floa
     right = con.execute(sql).fetchdf()
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     lrows, rrows = _rows(left), _rows(right)
+    date_idx = [i for i, f in enumerate(spark_df.schema.fields) if f.dataType.typeName() == "date"]
+    if date_idx:
+        def cut(r):
+            return tuple(v[:10] if i in date_idx and isinstance(v, str) else v for i, v in enumerate(r))
+        lrows, rrows = [cut(r) for r in lrows], [cut(r) for r in rrows]
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
     if not ordered:
         if key:
