@@ -53,8 +53,17 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if not isinstance(v, (int, float)) else f"{v:+.6e}")
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0))
+        elif isinstance(v, bool):
+            out.append((1, int(v)))
+        elif isinstance(v, (int, float)):
+            out.append((1, round(v, 9) if isinstance(v, float) else v))
+        else:
+            out.append((2, repr(v)))
+    return tuple(out)
 
 
 def _close(a, b, tol):
