@@ -19,3 +19,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to executors by value, so Python tasks
+# (mapInPandas scorers and partial-sum reducers) run on executors that do not
+# have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

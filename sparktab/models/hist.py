@@ -1,0 +1,165 @@
+"""Histogram building blocks for tree learners on Spark.
+
+* Features are cut once into at most ``max_bins`` quantile bins
+  (``approxQuantile``, a single pass), and every row keeps its bin numbers.
+* A tree under construction is a small set of arrays on the driver.  Rows
+  find their node by walking those arrays, passed to the plan as literals,
+  so routing stays inside code generation and compiles once per depth.
+* A histogram pass explodes each row into one (feature, bin) entry per
+  feature (``posexplode`` of the bin array) and sums per-row statistics by (node, feature, bin) with an
+  ordinary grouped aggregate.  Spark pre-aggregates inside each task, so
+  what is shuffled and collected is bounded by nodes x features x bins,
+  never by the number of rows.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quantile_cuts(df: DataFrame, features: list[str], max_bins: int, rel_error: float = 1e-3) -> list[list[float]]:
+    """Sorted distinct cut values per feature (at most ``max_bins - 1`` each)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    qs = df.approxQuantile(features, probs, rel_error)
+    cuts = []
+    for q in qs:
+        vals = sorted(set(float(v) for v in q if v is not None and not np.isnan(v)))
+        cuts.append(vals)
+    return cuts
+
+
+def bin_column(col: str, cuts: list[float]) -> Column:
+    """Bin number of a value: the number of cuts strictly below it (x <= cut[b] means bin <= b)."""
+    expr = F.lit(len(cuts))
+    for b in reversed(range(len(cuts))):
+        expr = F.when(F.col(col) <= F.lit(cuts[b]), F.lit(b)).otherwise(expr)
+    return expr.cast("int")
+
+
+@dataclass
+class Tree:
+    """A binary tree as parallel arrays; node 0 is the root."""
+
+    feature: list[int] = field(default_factory=lambda: [-1])
+    bin: list[int] = field(default_factory=lambda: [-1])
+    threshold: list[float] = field(default_factory=lambda: [0.0])
+    left: list[int] = field(default_factory=lambda: [-1])
+    right: list[int] = field(default_factory=lambda: [-1])
+    depth: list[int] = field(default_factory=lambda: [0])
+    value: list[list[float] | None] = field(default_factory=lambda: [None])
+    gain: list[float] = field(default_factory=lambda: [0.0])
+
+    def is_leaf(self, n: int) -> bool:
+        return self.left[n] < 0
+
+    def split(self, n: int, feature: int, b: int, threshold: float, gain: float) -> tuple[int, int]:
+        ids = []
+        for _ in range(2):
+            self.feature.append(-1)
+            self.bin.append(-1)
+            self.threshold.append(0.0)
+            self.left.append(-1)
+            self.right.append(-1)
+            self.depth.append(self.depth[n] + 1)
+            self.value.append(None)
+            self.gain.append(0.0)
+            ids.append(len(self.feature) - 1)
+        self.feature[n], self.bin[n], self.threshold[n], self.gain[n] = feature, b, threshold, gain
+        self.left[n], self.right[n] = ids
+        return ids[0], ids[1]
+
+    def leaves(self) -> list[int]:
+        return [n for n in range(len(self.feature)) if self.is_leaf(n)]
+
+    def max_depth(self) -> int:
+        return max(self.depth[n] for n in self.leaves())
+
+    def route(self, df: DataFrame, bins_col: str = "_bins", out: str = "_node") -> DataFrame:
+        """Add the leaf id each row reaches, one projection per tree level.
+
+        The tree enters the plan only as array literals, which generated
+        code reads by reference; the expression shape depends on the depth
+        alone, so the compiled code is reused across passes and rounds.
+        """
+        feat = F.lit([max(f, 0) + 1 for f in self.feature])
+        thr = F.lit(list(self.bin))
+        left = F.lit([x + 1 for x in self.left])
+        right = F.lit([x + 1 for x in self.right])
+        bins = F.col(bins_col)
+        df = df.withColumn(out, F.lit(1))
+        for _ in range(self.max_depth()):
+            node = F.col(out)
+            child = F.when(F.element_at(bins, F.element_at(feat, node)) <= F.element_at(thr, node),
+                           F.element_at(left, node)).otherwise(F.element_at(right, node))
+            df = df.withColumn(out, F.when(F.element_at(left, node) <= 0, node).otherwise(child))
+        return df.withColumn(out, F.col(out) - 1)
+
+    def to_dict(self) -> dict:
+        return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
+                "right": self.right, "value": self.value, "gain": self.gain}
+
+
+def histograms(rows: DataFrame, tree: Tree, n_features: int, stats: dict[str, Column],
+               nodes: list[int] | None = None, bins_col: str = "_bins") -> dict[int, dict[str, np.ndarray]]:
+    """Sum ``stats`` by (node, feature, bin) for rows in ``nodes`` (all when None).
+
+    ``bins_col`` holds each row's bin numbers as one integer array.  Returns,
+    per node, one array per statistic of shape (features, bins), where bins
+    is the largest bin number + 1.
+    """
+    tagged = tree.route(rows, bins_col)
+    if nodes is not None:
+        wanted = [0] * len(tree.feature)
+        for n in nodes:
+            wanted[n] = 1
+        tagged = tagged.where(F.element_at(F.lit(wanted), F.col("_node") + 1) == 1)
+    exploded = tagged.select("_node", *[c.alias(k) for k, c in stats.items()],
+                             F.posexplode(bins_col).alias("_f", "_b"))
+    agg = exploded.groupBy("_node", "_f", "_b").agg(*[F.sum(k).alias(k) for k in stats])
+    pdf = agg.toPandas()
+    if pdf.empty:
+        return {}
+    n_bins = int(pdf["_b"].max()) + 1
+    d = n_features
+    out: dict[int, dict[str, np.ndarray]] = {}
+    for n, part in pdf.groupby("_node"):
+        f = part["_f"].to_numpy(dtype=int)
+        b = part["_b"].to_numpy(dtype=int)
+        h = {}
+        for k in stats:
+            arr = np.zeros((d, n_bins))
+            arr[f, b] = part[k].to_numpy(dtype=float)
+            h[k] = arr
+        out[int(n)] = h
+    return out
+
+
+def pad_bins(h: dict[str, np.ndarray], n_bins: int) -> dict[str, np.ndarray]:
+    return {k: np.pad(v, ((0, 0), (0, n_bins - v.shape[1]))) if v.shape[1] < n_bins else v
+            for k, v in h.items()}
+
+
+def predict_trees(x: np.ndarray, trees: list[dict], k: int) -> np.ndarray:
+    """Sum of leaf vectors of every tree for each row of ``x`` (NumPy, vectorised)."""
+    total = np.zeros((x.shape[0], k))
+    rows = np.arange(x.shape[0])
+    for t in trees:
+        feat = np.asarray(t["feature"])
+        thr = np.asarray(t["threshold"])
+        left = np.asarray(t["left"])
+        right = np.asarray(t["right"])
+        values = np.array([v if v is not None else [0.0] * k for v in t["value"]])
+        node = np.zeros(x.shape[0], dtype=int)
+        active = left[node] >= 0
+        while active.any():
+            f = feat[node]
+            go_left = x[rows, np.where(f >= 0, f, 0)] <= thr[node]
+            nxt = np.where(go_left, left[node], right[node])
+            node = np.where(active, nxt, node)
+            active = left[node] >= 0
+        total += values[node]
+    return total

@@ -1,0 +1,111 @@
+"""Learners backed by Spark MLlib: logistic regression, trees, forests, linear SVMs.
+
+Each builds a ``Pipeline`` of a ``VectorAssembler`` (and a scaler where the
+model is scale-sensitive) and the MLlib estimator, so training runs as
+MLlib's distributed jobs and the fitted pipeline saves with MLlib's writer.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LinearSVC,
+    LogisticRegression,
+    OneVsRest,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame
+
+from sparktab.models.base import FittedLearner, Learner, MLlibFitted
+
+# MLlib trees accept at most this depth; "unlimited" depth maps to it.
+MLLIB_MAX_DEPTH = 30
+
+
+def _assembler(features: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+
+
+class LogisticLearner(Learner):
+    """L2 multinomial logistic regression with inverse strength ``C``.
+
+    The penalty ``1/(2C) ||w||^2`` on the summed log loss equals MLlib's
+    ``regParam * ||w||^2 / 2`` on the mean loss with ``regParam = 1/(C n)``;
+    features are standardized first, so no further standardization is used.
+    """
+
+    name = "Logistic Regression"
+
+    def __init__(self, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-6):
+        self.C, self.max_iter, self.tol = C, max_iter, tol
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        n = data.count()
+        lr = LogisticRegression(family="multinomial", regParam=1.0 / (self.C * n), elasticNetParam=0.0,
+                                maxIter=self.max_iter, tol=self.tol, standardization=False,
+                                featuresCol="scaled", labelCol="label")
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+        model = Pipeline(stages=[_assembler(features), scaler, lr]).fit(data)
+        return MLlibFitted(model)
+
+
+class RandomForestLearner(Learner):
+    """Bagged classification trees (bootstrap rows, sqrt(d) features per split)."""
+
+    name = "Random Forest"
+
+    def __init__(self, trees: int = 100, max_depth: int = 20, min_leaf: int = 1, max_bins: int = 64,
+                 feature_subset: str = "sqrt", seed: int = 42):
+        self.trees, self.max_depth, self.min_leaf = trees, max_depth, min_leaf
+        self.max_bins, self.feature_subset, self.seed = max_bins, feature_subset, seed
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        rf = RandomForestClassifier(numTrees=self.trees, maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
+                                    minInstancesPerNode=self.min_leaf, maxBins=self.max_bins,
+                                    featureSubsetStrategy=self.feature_subset, seed=self.seed,
+                                    labelCol="label", featuresCol="features")
+        return MLlibFitted(Pipeline(stages=[_assembler(features), rf]).fit(data))
+
+
+class DecisionTreeLearner(Learner):
+    """One classification tree grown as deep as MLlib allows, Gini impurity."""
+
+    name = "Decision Tree"
+
+    def __init__(self, max_depth: int = MLLIB_MAX_DEPTH, min_leaf: int = 1, max_bins: int = 256,
+                 impurity: str = "gini", seed: int = 42):
+        self.max_depth, self.min_leaf, self.max_bins = max_depth, min_leaf, max_bins
+        self.impurity, self.seed = impurity, seed
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        dt = DecisionTreeClassifier(maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
+                                    minInstancesPerNode=self.min_leaf, maxBins=self.max_bins,
+                                    impurity=self.impurity, seed=self.seed, labelCol="label",
+                                    featuresCol="features")
+        return MLlibFitted(Pipeline(stages=[_assembler(features), dt]).fit(data))
+
+
+class LinearMarginLearner(Learner):
+    """One-vs-rest linear classifiers on the hinge loss with an L2 penalty ``alpha``.
+
+    Each binary model is MLlib's ``LinearSVC`` (hinge loss, L2 penalty)
+    on standardized features; the class with the highest margin wins.  It
+    gives no probabilities.
+    """
+
+    name = "SGD Classifier"
+    has_probabilities = False
+
+    def __init__(self, alpha: float = 1e-4, max_iter: int = 100, parallelism: int = 4):
+        self.alpha, self.max_iter, self.parallelism = alpha, max_iter, parallelism
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        svc = LinearSVC(regParam=self.alpha, maxIter=self.max_iter, standardization=False,
+                        featuresCol="scaled", labelCol="label")
+        ovr = OneVsRest(classifier=svc, featuresCol="scaled", labelCol="label",
+                        parallelism=self.parallelism)
+        scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+        model = Pipeline(stages=[_assembler(features), scaler, ovr]).fit(data)
+        return MLlibFitted(model, score_col="rawPrediction")

@@ -1,0 +1,46 @@
+"""Distributed sums of per-partition NumPy vectors.
+
+Each task reduces its rows to one fixed-length vector (for example the
+entries of X'X and X'Y), emits it as (slot, value) rows, and Spark sums
+the slots with an ordinary grouped aggregate.  The driver receives one
+vector whose length depends on the number of features and classes only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def sum_vectors(df: DataFrame, columns: list[str], size: int,
+                partial: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Sum ``partial(batch)`` over all Arrow batches of ``df[columns]``."""
+
+    def per_partition(batches):
+        acc = np.zeros(size)
+        for b in batches:
+            if len(b):
+                acc += partial(b)
+        nz = np.nonzero(acc)[0]
+        yield pd.DataFrame({"slot": nz.astype("int64"), "value": acc[nz]})
+
+    parts = df.select(*columns).mapInPandas(per_partition, "slot long, value double")
+    out = np.zeros(size)
+    for r in parts.groupBy("slot").sum("value").collect():
+        out[r[0]] = r[1]
+    return out
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over at least the default parallelism.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    input read from one file is repartitioned so training jobs use every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

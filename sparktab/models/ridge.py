@@ -1,0 +1,85 @@
+"""Ridge classification from distributed moments.
+
+Targets are +1 for the row's class and -1 for every other class.  Every
+task reduces its rows to the sums needed for the centred normal equations -
+``X'X``, ``X'Y``, ``sum x`` and ``sum y`` - with NumPy, and Spark adds the
+task vectors slot by slot.  The d x d system
+``(Xc'Xc + alpha I) W = Xc'Yc`` is solved on the driver for all classes at
+once; the intercept restores the centring.  Scores are linear column
+expressions, so prediction needs no Python.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparktab.models.base import FittedLearner, Learner, register, save_json_state
+from sparktab.models.moments import sum_vectors
+
+
+class RidgeLearner(Learner):
+    """L2-penalised least squares on plus/minus-one targets, one column per class."""
+
+    name = "Ridge Classifier"
+    has_probabilities = False
+
+    def __init__(self, alpha: float = 1.0, standardize: bool = True):
+        self.alpha, self.standardize = alpha, standardize
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        d, k = len(features), n_classes
+        stats = data.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
+                         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
+        means = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
+        stds = np.array([stats[f"s{i}"] or 0.0 for i in range(d)])
+        stds[stds == 0] = 1.0
+        if not self.standardize:
+            means, stds = np.zeros(d), np.ones(d)
+        def partial(b):
+            x = (b[features].to_numpy(dtype=float) - means) / stds
+            y = -np.ones((len(b), k))
+            y[np.arange(len(b)), b["label"].to_numpy(dtype=int)] = 1.0
+            return np.concatenate([[len(b)], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
+
+        size = 1 + d + k + d * d + d * k
+        v = sum_vectors(data, features + ["label"], size, partial)
+        n = v[0]
+        sx, sy = v[1:1 + d], v[1 + d:1 + d + k]
+        xx = v[1 + d + k:1 + d + k + d * d].reshape(d, d)
+        xy = v[1 + d + k + d * d:].reshape(d, k)
+        xtx = xx - np.outer(sx, sx) / n
+        xty = xy - np.outer(sx, sy) / n
+        w = np.linalg.solve(xtx + self.alpha * np.eye(d), xty)
+        b = sy / n - (sx / n) @ w
+        # Fold the standardization into the weights: score = x' (w / std) + (b - mean' w / std).
+        w_raw = w / stds[:, None]
+        b_raw = b - means @ w_raw
+        return RidgeFitted(w_raw.tolist(), b_raw.tolist())
+
+
+@register
+class RidgeFitted(FittedLearner):
+    kind = "ridge"
+
+    def __init__(self, weights: list[list[float]], intercept: list[float]):
+        self.weights, self.intercept = weights, intercept
+
+    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
+        k = len(self.intercept)
+        cols = []
+        for j in range(k):
+            expr = F.lit(self.intercept[j])
+            for i, c in enumerate(features):
+                expr = expr + F.col(c) * F.lit(self.weights[i][j])
+            cols.append(expr)
+        return data.withColumn("scores", F.array(*cols))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_json_state(spark, path, {"weights": self.weights, "intercept": self.intercept})
+        save_json_state(spark, path + "_meta", {"kind": self.kind})
+
+    @classmethod
+    def from_state(cls, st: dict) -> "RidgeFitted":
+        return cls(st["weights"], st["intercept"])
