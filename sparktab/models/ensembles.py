@@ -1,0 +1,345 @@
+"""Tree ensembles built from Spark aggregates: adaptive boosting and extremely randomised trees.
+
+Both learners cut every feature once into quantile bins and keep the bin
+numbers per row, like the boosted trees.
+
+* ``AdaBoostLearner`` - multiclass adaptive boosting (SAMME) of depth-one
+  trees.  One grouped aggregate per round sums row weights by (feature,
+  bin, class); the stump, its weighted error and the new weight total all
+  follow from that table, so a round is a single pass.  Row weights live in
+  a cached DataFrame that is replaced each round and checkpointed every few
+  rounds.
+* ``ExtraTreesLearner`` - all trees grow together, level by level.  Tasks
+  count (tree, node, candidate feature, bin, class) with NumPy, Spark sums
+  the partial counts, and a step grouped by tree draws the random cuts and
+  picks the splits, so only the chosen splits (trees x nodes of the level)
+  reach the driver.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sparktab.models.base import FittedLearner, Learner, register, save_json_state
+from sparktab.models.hist import bin_column, predict_trees, quantile_cuts
+from sparktab.models.moments import ensure_parallelism
+from sparktab.session import work_dir
+
+
+def _binned(data: DataFrame, features: list[str], cuts: list[list[float]]) -> DataFrame:
+    return data.select(F.col("label").cast("int").alias("label"),
+                       F.array(*[bin_column(f, cuts[i]) for i, f in enumerate(features)]).alias("_bins"))
+
+
+def _threshold(cuts: list[list[float]], f: int, b: int) -> float:
+    return cuts[f][b] if b < len(cuts[f]) else float("inf")
+
+
+def _probabilities_udf(data: DataFrame, features: list[str], decide) -> DataFrame:
+    """Append ``scores`` computed by ``decide(x) -> (rows, K)`` over Arrow batches."""
+    cols = list(features)
+    schema = T.StructType(data.schema.fields + [T.StructField("scores", T.ArrayType(T.DoubleType()))])
+
+    def score(batches):
+        for b in batches:
+            p = decide(b[cols].to_numpy(dtype=float))
+            yield b.assign(scores=pd.Series(list(p), index=b.index))
+
+    return data.mapInPandas(score, schema)
+
+
+# ------------------------------------------------------------------ AdaBoost
+class AdaBoostLearner(Learner):
+    """SAMME boosting of Gini stumps (100 rounds, rate 1)."""
+
+    name = "AdaBoost"
+
+    def __init__(self, rounds: int = 100, rate: float = 1.0, max_bins: int = 64,
+                 checkpoint_every: int = 10):
+        self.rounds, self.rate, self.max_bins = rounds, rate, max_bins
+        self.checkpoint_every = checkpoint_every
+
+    @staticmethod
+    def _best_stump(hist: np.ndarray) -> tuple[int, int, int, int] | None:
+        """(feature, bin, left class, right class) of the lowest weighted Gini impurity."""
+        left = np.cumsum(hist, axis=1)
+        total = hist[0].sum(axis=0)
+        right = total[None, None, :] - left
+        wl, wr = left.sum(axis=2), right.sum(axis=2)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            imp = (wl - (left ** 2).sum(axis=2) / wl) + (wr - (right ** 2).sum(axis=2) / wr)
+        ok = (wl > 0) & (wr > 0)
+        if not ok.any():
+            return None
+        imp = np.where(ok, imp, np.inf)
+        f, b = np.unravel_index(np.argmin(imp), imp.shape)
+        return int(f), int(b), int(np.argmax(left[f, b])), int(np.argmax(right[f, b]))
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        work_dir(data.sparkSession)
+        k, d = n_classes, len(features)
+        cuts = quantile_cuts(data, features, self.max_bins)
+        nb = max(len(c) for c in cuts) + 1
+        n = data.count()
+        cur = ensure_parallelism(_binned(data, features, cuts).withColumn("_w", F.lit(1.0 / n))).persist()
+        stumps: list[dict] = []
+        for r in range(self.rounds):
+            agg = (cur.select("_w", "label", F.posexplode("_bins").alias("_f", "_b"))
+                   .groupBy("_f", "_b", "label").agg(F.sum("_w").alias("w")).collect())
+            hist = np.zeros((d, nb, k))
+            for row in agg:
+                hist[row[0], row[1], row[2]] = row[3]
+            total = hist[0].sum()
+            best = self._best_stump(hist)
+            if best is None:
+                f, b, cl = 0, nb - 1, int(np.argmax(hist[0].sum(axis=0)))
+                cr = cl
+            else:
+                f, b, cl, cr = best
+            correct = hist[f, :b + 1, cl].sum() + hist[f, b + 1:, cr].sum()
+            err = max(total - correct, 0.0) / total
+            stump = {"feature": f, "threshold": _threshold(cuts, f, b), "left": cl, "right": cr}
+            if err <= 1e-12:
+                stumps.append({**stump, "alpha": 1.0})
+                break
+            if k > 1 and err >= 1.0 - 1.0 / k:
+                if not stumps:
+                    stumps.append({**stump, "alpha": 1.0})
+                break
+            alpha = self.rate * (math.log((1.0 - err) / err) + math.log(max(k - 1, 1)))
+            stumps.append({**stump, "alpha": alpha})
+            new_total = (total - err * total) + err * total * math.exp(alpha)
+            pred = F.when(F.element_at("_bins", f + 1) <= b, F.lit(cl)).otherwise(F.lit(cr))
+            factor = F.when(pred != F.col("label"), F.lit(math.exp(alpha) / new_total)).otherwise(
+                F.lit(1.0 / new_total))
+            nxt = cur.withColumn("_w", F.col("_w") * factor).persist()
+            if self.checkpoint_every and (r + 1) % self.checkpoint_every == 0:
+                nxt = nxt.checkpoint(eager=True).persist()
+            cur.unpersist()
+            cur = nxt
+        cur.unpersist()
+        return AdaBoostFitted(stumps, k)
+
+
+@register
+class AdaBoostFitted(FittedLearner):
+    kind = "adaboost"
+
+    def __init__(self, stumps: list[dict], k: int):
+        self.stumps, self.k = stumps, k
+
+    def decision(self, x: np.ndarray) -> np.ndarray:
+        k = self.k
+        off = -1.0 / (k - 1) if k > 1 else 0.0
+        out = np.zeros((x.shape[0], k))
+        total = 0.0
+        for s in self.stumps:
+            pred = np.where(x[:, s["feature"]] <= s["threshold"], s["left"], s["right"])
+            vote = np.full((x.shape[0], k), off)
+            vote[np.arange(x.shape[0]), pred] = 1.0
+            out += s["alpha"] * vote
+            total += s["alpha"]
+        return out / total if total > 0 else out
+
+    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
+        k = self.k
+        decision = self.decision
+
+        def probabilities(x):
+            z = decision(x) / max(k - 1, 1)
+            z -= z.max(axis=1, keepdims=True)
+            p = np.exp(z)
+            return p / p.sum(axis=1, keepdims=True)
+
+        return _probabilities_udf(data, features, probabilities)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_json_state(spark, path, {"stumps": self.stumps, "k": self.k})
+        save_json_state(spark, path + "_meta", {"kind": self.kind})
+
+    @classmethod
+    def from_state(cls, st: dict) -> "AdaBoostFitted":
+        return cls(st["stumps"], st["k"])
+
+
+# --------------------------------------------------------------- Extra trees
+def _route(bins: np.ndarray, feat: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
+    """Node id per (row, tree) after ``levels`` levels of heap-numbered splits."""
+    n, t_count = bins.shape[0], feat.shape[0]
+    node = np.zeros((n, t_count), dtype=np.int64)
+    rows = np.arange(n)[:, None]
+    trees = np.arange(t_count)[None, :]
+    for _ in range(levels):
+        f = feat[trees, node]
+        c = cut[trees, node]
+        left = bins[rows, np.maximum(f, 0)] <= c
+        node = np.where(f >= 0, np.where(left, 2 * node + 1, 2 * node + 2), node)
+    return node
+
+
+class ExtraTreesLearner(Learner):
+    """Extremely randomised trees: random cut per candidate feature, no bootstrap.
+
+    At every node ``sqrt(d)`` candidate features are drawn without
+    replacement, each gets a cut drawn uniformly between the node's lowest
+    and highest observed bin, and the candidate with the lowest weighted
+    Gini impurity wins.  Trees stop at ``max_depth``, at pure nodes and at
+    nodes below ``min_split`` rows; the depth bound keeps the model
+    (trees x 2^depth leaves) independent of the number of rows.
+
+    One level of all trees is one Spark job: each task routes its rows
+    through the splits so far and counts (tree, node, candidate, bin, class)
+    with NumPy; Spark sums the partial counts; a grouped-by-tree step picks
+    the splits.  Rows carry no per-tree state, so nothing is cached but the
+    binned input and a lost executor only recomputes its own partitions.
+    """
+
+    name = "Extra Trees"
+
+    def __init__(self, trees: int = 100, max_depth: int = 10, min_split: int = 2, max_bins: int = 64,
+                 seed: int = 42):
+        self.trees, self.max_depth, self.min_split = trees, max_depth, min_split
+        self.max_bins, self.seed = max_bins, seed
+
+    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
+        k, d, t_count = n_classes, len(features), self.trees
+        m = max(1, int(math.sqrt(d)))
+        cuts = quantile_cuts(data, features, self.max_bins)
+        nb = max(len(c) for c in cuts) + 1
+        m_nodes = 2 ** (self.max_depth + 1) - 1
+        feat = np.full((t_count, m_nodes), -1, dtype=np.int64)
+        cut = np.full((t_count, m_nodes), -1, dtype=np.int64)
+        leaf_counts: dict[tuple[int, int], np.ndarray] = {}
+        binned = ensure_parallelism(_binned(data, features, cuts)).persist()
+        min_split = self.min_split
+        for level in range(self.max_depth + 1):
+            start, width = 2 ** level - 1, 2 ** level
+            rng = np.random.default_rng([self.seed, level])
+            cand = rng.random((t_count, width, d)).argsort(axis=2)[:, :, :m]
+            draw = rng.random((t_count, width, m))
+            last = level == self.max_depth
+            feat_now, cut_now = feat.copy(), cut.copy()
+            # The task functions below are shipped when this level's job runs,
+            # so they see this level's arrays.
+
+            def partial(batches):
+                for b in batches:
+                    bins = np.stack(b["_bins"].to_numpy())
+                    label = b["label"].to_numpy(dtype=np.int64)
+                    node = _route(bins, feat_now, cut_now, level)
+                    r_idx, t_idx = np.nonzero(node >= start)
+                    li = node[r_idx, t_idx] - start
+                    keys = []
+                    for j in range(m):
+                        fj = cand[t_idx, li, j]
+                        bj = bins[r_idx, fj]
+                        keys.append((((t_idx * width + li) * m + j) * nb + bj) * k + label[r_idx])
+                    if not keys:
+                        continue
+                    uniq, cnt = np.unique(np.concatenate(keys), return_counts=True)
+                    yield pd.DataFrame({"key": uniq, "c": cnt.astype(np.int64)})
+
+            def choose(pdf):
+                t = int(pdf["t"].iloc[0])
+                rest = pdf["key"].to_numpy() % (width * m * nb * k)
+                li, rest = np.divmod(rest, m * nb * k)
+                nodes, pos = np.unique(li, return_inverse=True)
+                j, rest = np.divmod(rest, nb * k)
+                b, lab = np.divmod(rest, k)
+                h = np.zeros((len(nodes), m, nb, k))
+                np.add.at(h, (pos, j, b, lab), pdf["c"].to_numpy(dtype=float))
+                counts = h[:, 0].sum(axis=1)
+                total = counts.sum(axis=1)
+                occupied = h.sum(axis=3) > 0
+                lo = occupied.argmax(axis=2)
+                hi = nb - 1 - occupied[:, :, ::-1].argmax(axis=2)
+                c = lo + np.floor(draw[t, nodes] * (hi - lo)).astype(np.int64)
+                left = np.cumsum(h, axis=2)[np.arange(len(nodes))[:, None], np.arange(m)[None, :], c]
+                right = counts[:, None, :] - left
+                wl, wr = left.sum(axis=2), right.sum(axis=2)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    imp = (wl - (left ** 2).sum(axis=2) / wl) + (wr - (right ** 2).sum(axis=2) / wr)
+                imp = np.where((hi > lo) & (wl > 0) & (wr > 0), imp, np.inf)
+                best = imp.argmin(axis=1)
+                ok = np.isfinite(imp[np.arange(len(nodes)), best])
+                ok &= (total >= min_split) & (counts.max(axis=1) < total) & (not last)
+                f = np.where(ok, cand[t, nodes, best], -1)
+                cb = np.where(ok, c[np.arange(len(nodes)), best], -1)
+                return pd.DataFrame({"t": t, "node": nodes.astype(np.int64), "feature": f.astype(np.int64),
+                                     "cut": cb.astype(np.int64), "counts": list(counts)})
+
+            partials = binned.mapInPandas(partial, "key long, c long")
+            summed = partials.groupBy("key").agg(F.sum("c").alias("c")).withColumn(
+                "t", (F.col("key") / F.lit(width * m * nb * k)).cast("long"))
+            chosen = summed.groupBy("t").applyInPandas(
+                choose, "t long, node long, feature long, cut long, counts array<double>").collect()
+            if not chosen:
+                break
+            any_split = False
+            for r in chosen:
+                n = start + r["node"]
+                if r["feature"] >= 0:
+                    feat[r["t"], n], cut[r["t"], n] = r["feature"], r["cut"]
+                    any_split = True
+                else:
+                    leaf_counts[(r["t"], n)] = np.asarray(r["counts"])
+            if not any_split:
+                break
+        binned.unpersist()
+        trees = []
+        for t in range(t_count):
+            used = [n for n in range(m_nodes) if (t, n) in leaf_counts or feat[t, n] >= 0]
+            size = max(used) + 1 if used else 1
+            tree = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
+            for n in range(size):
+                f = int(feat[t, n])
+                split = f >= 0
+                tree["feature"].append(f)
+                tree["threshold"].append(_threshold(cuts, f, int(cut[t, n])) if split else 0.0)
+                tree["left"].append(2 * n + 1 if split else -1)
+                tree["right"].append(2 * n + 2 if split else -1)
+                c = leaf_counts.get((t, n))
+                tree["value"].append((c / c.sum()).tolist() if c is not None and c.sum() > 0 else None)
+            trees.append(tree)
+        return ExtraTreesFitted(trees, k, features)
+
+
+@register
+class ExtraTreesFitted(FittedLearner):
+    kind = "extra_trees"
+
+    def __init__(self, trees: list[dict], k: int, features: list[str]):
+        self.trees, self.k, self.features = trees, k, features
+
+    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
+        trees, k = self.trees, self.k
+
+        def probabilities(x):
+            p = predict_trees(x, trees, k) / len(trees)
+            s = p.sum(axis=1, keepdims=True)
+            return np.where(s > 0, p / np.where(s > 0, s, 1.0), 1.0 / k)
+
+        return _probabilities_udf(data, features, probabilities)
+
+    def feature_importance(self) -> dict[str, float]:
+        """Number of splits per feature over all trees."""
+        out = {f: 0.0 for f in self.features}
+        for t in self.trees:
+            for f in t["feature"]:
+                if f >= 0:
+                    out[self.features[f]] += 1.0
+        return out
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_json_state(spark, path, {"trees": self.trees, "k": self.k, "features": self.features})
+        save_json_state(spark, path + "_meta", {"kind": self.kind})
+
+    @classmethod
+    def from_state(cls, st: dict) -> "ExtraTreesFitted":
+        return cls(st["trees"], st["k"], st["features"])

@@ -79,24 +79,30 @@ class Tree:
         return max(self.depth[n] for n in self.leaves())
 
     def route(self, df: DataFrame, bins_col: str = "_bins", out: str = "_node") -> DataFrame:
-        """Add the leaf id each row reaches, one projection per tree level.
+        """Add the leaf id each row reaches.
 
-        The tree enters the plan only as array literals, which generated
-        code reads by reference; the expression shape depends on the depth
-        alone, so the compiled code is reused across passes and rounds.
+        The walk is one ``aggregate`` over the tree levels whose accumulator
+        is the current node, so the expression size is fixed whatever the
+        depth (chained projections would be inlined into one expression that
+        grows exponentially with depth).  The tree enters the plan only as
+        array literals.
         """
+        depth = self.max_depth()
+        if depth == 0:
+            return df.withColumn(out, F.lit(0))
         feat = F.lit([max(f, 0) + 1 for f in self.feature])
         thr = F.lit(list(self.bin))
         left = F.lit([x + 1 for x in self.left])
         right = F.lit([x + 1 for x in self.right])
         bins = F.col(bins_col)
-        df = df.withColumn(out, F.lit(1))
-        for _ in range(self.max_depth()):
-            node = F.col(out)
+
+        def step(node, _level):
             child = F.when(F.element_at(bins, F.element_at(feat, node)) <= F.element_at(thr, node),
                            F.element_at(left, node)).otherwise(F.element_at(right, node))
-            df = df.withColumn(out, F.when(F.element_at(left, node) <= 0, node).otherwise(child))
-        return df.withColumn(out, F.col(out) - 1)
+            return F.when(F.element_at(left, node) <= 0, node).otherwise(child)
+
+        walk = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1), step)
+        return df.withColumn(out, walk - 1)
 
     def to_dict(self) -> dict:
         return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
