@@ -15,6 +15,9 @@ collapsed before the shuffle), unions that with the previous state and
 reduces again.  Re-running version ``n`` after a failure overwrites the same
 files with the same content; applying the same rows again in a later version
 changes nothing.  Streaming jobs use the micro-batch id as the version.
+Without an id column every incoming row counts (no ledger); replays are
+then made harmless by the version alone, which a streaming source's
+committed offsets guarantee.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ class LatestTable:
     """Keep, per key, the row that is largest by ``order``, plus a line count."""
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str],
-                 payload: Sequence[str], id_col: str = "row_id", count_as: str = "lines_seen"):
+                 payload: Sequence[str], id_col: str | None = "row_id", count_as: str = "lines_seen"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
@@ -74,8 +77,11 @@ class LatestTable:
             version = 0 if last is None else last + 1
         prev = self.latest_version(below=version)
         cols = self.key + self.order + self.payload
-        incoming = batch.select(*dict.fromkeys(cols + [self.id_col])).dropDuplicates([self.id_col])
-        if prev is not None:
+        if self.id_col is None:
+            incoming = batch.select(*dict.fromkeys(cols))
+        else:
+            incoming = batch.select(*dict.fromkeys(cols + [self.id_col])).dropDuplicates([self.id_col])
+        if prev is not None and self.id_col is not None:
             ledger = (self.spark.read.parquet(f"{self.root}/ledger")
                       .where(F.col("b") <= prev).select(self.id_col))
             incoming = incoming.join(ledger, self.id_col, "left_anti")
@@ -89,8 +95,9 @@ class LatestTable:
             else:
                 merged = fresh
             merged.write.mode("overwrite").parquet(f"{self.root}/state/v={version}")
-            (incoming.select(self.id_col).write.mode("overwrite")
-             .parquet(f"{self.root}/ledger/b={version}"))
+            if self.id_col is not None:
+                (incoming.select(self.id_col).write.mode("overwrite")
+                 .parquet(f"{self.root}/ledger/b={version}"))
         finally:
             incoming.unpersist()
         self.spark.createDataFrame([(version,)], "v int").write.mode("overwrite").parquet(
