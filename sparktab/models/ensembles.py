@@ -215,6 +215,7 @@ class ExtraTreesLearner(Learner):
         m_nodes = 2 ** (self.max_depth + 1) - 1
         feat = np.full((t_count, m_nodes), -1, dtype=np.int64)
         cut = np.full((t_count, m_nodes), -1, dtype=np.int64)
+        gains = np.zeros((t_count, m_nodes))
         leaf_counts: dict[tuple[int, int], np.ndarray] = {}
         binned = ensure_parallelism(_binned(data, features, cuts)).persist()
         min_split = self.min_split
@@ -271,14 +272,19 @@ class ExtraTreesLearner(Learner):
                 ok &= (total >= min_split) & (counts.max(axis=1) < total) & (not last)
                 f = np.where(ok, cand[t, nodes, best], -1)
                 cb = np.where(ok, c[np.arange(len(nodes)), best], -1)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    parent = total - (counts ** 2).sum(axis=1) / total
+                gain = np.where(ok, parent - imp[np.arange(len(nodes)), best], 0.0)
                 return pd.DataFrame({"t": t, "node": nodes.astype(np.int64), "feature": f.astype(np.int64),
-                                     "cut": cb.astype(np.int64), "counts": list(counts)})
+                                     "cut": cb.astype(np.int64), "gain": gain.astype(float),
+                                     "counts": list(counts)})
 
             partials = binned.mapInPandas(partial, "key long, c long")
             summed = partials.groupBy("key").agg(F.sum("c").alias("c")).withColumn(
                 "t", (F.col("key") / F.lit(width * m * nb * k)).cast("long"))
             chosen = summed.groupBy("t").applyInPandas(
-                choose, "t long, node long, feature long, cut long, counts array<double>").collect()
+                choose, "t long, node long, feature long, cut long, gain double, counts array<double>"
+            ).collect()
             if not chosen:
                 break
             any_split = False
@@ -286,6 +292,7 @@ class ExtraTreesLearner(Learner):
                 n = start + r["node"]
                 if r["feature"] >= 0:
                     feat[r["t"], n], cut[r["t"], n] = r["feature"], r["cut"]
+                    gains[r["t"], n] = r["gain"]
                     any_split = True
                 else:
                     leaf_counts[(r["t"], n)] = np.asarray(r["counts"])
@@ -296,11 +303,12 @@ class ExtraTreesLearner(Learner):
         for t in range(t_count):
             used = [n for n in range(m_nodes) if (t, n) in leaf_counts or feat[t, n] >= 0]
             size = max(used) + 1 if used else 1
-            tree = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
+            tree = {"feature": [], "threshold": [], "left": [], "right": [], "value": [], "gain": []}
             for n in range(size):
                 f = int(feat[t, n])
                 split = f >= 0
                 tree["feature"].append(f)
+                tree["gain"].append(float(gains[t, n]) if split else 0.0)
                 tree["threshold"].append(_threshold(cuts, f, int(cut[t, n])) if split else 0.0)
                 tree["left"].append(2 * n + 1 if split else -1)
                 tree["right"].append(2 * n + 2 if split else -1)
@@ -327,13 +335,14 @@ class ExtraTreesFitted(FittedLearner):
 
         return _probabilities_udf(data, features, probabilities)
 
-    def feature_importance(self) -> dict[str, float]:
-        """Number of splits per feature over all trees."""
-        out = {f: 0.0 for f in self.features}
+    def feature_importance(self) -> dict[str, dict[str, float]]:
+        """Split count and total weighted Gini decrease per feature over all trees."""
+        out = {f: {"split": 0.0, "gain": 0.0} for f in self.features}
         for t in self.trees:
-            for f in t["feature"]:
+            for f, g in zip(t["feature"], t["gain"]):
                 if f >= 0:
-                    out[self.features[f]] += 1.0
+                    out[self.features[f]]["split"] += 1.0
+                    out[self.features[f]]["gain"] += g
         return out
 
     def save(self, spark: SparkSession, path: str) -> None:

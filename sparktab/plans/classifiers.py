@@ -8,7 +8,8 @@ returned is what a later scoring job would produce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sparktab.models.base import Classifier, Learner
 from sparktab.models.moments import ensure_parallelism
@@ -103,3 +104,59 @@ def extra_trees_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def adaboost_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Multiclass adaptive boosting of 100 depth-one trees, rate 1."""
     return fit_store_predict(spark, folder, _learner("adaboost"), "adaboost")
+
+
+def importance_table(spark: SparkSession, importances: dict[str, dict[str, float]]) -> DataFrame:
+    """Rows (feature, kind, raw, share, position) from per-feature raw importances."""
+    rows = [(f, kind, float(v)) for f, kinds in importances.items() for kind, v in kinds.items()]
+    df = spark.createDataFrame(rows, "feature string, kind string, raw double")
+    per_kind = Window.partitionBy("kind")
+    total = F.sum("raw").over(per_kind)
+    rank = Window.partitionBy("kind").orderBy(F.col("raw").desc(), F.col("feature"))
+    return df.select("feature", "kind", "raw",
+                     F.when(total > 0, F.col("raw") / total).otherwise(F.lit(0.0)).alias("share"),
+                     F.row_number().over(rank).cast("int").alias("position"))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Split-count and Gini-gain importances of extremely randomised trees fitted on training lines."""
+    train, _ = train_test_lines(spark, folder)
+    model = Classifier.fit(_learner("extra_trees"), ensure_parallelism(train))
+    return importance_table(spark, model.learner.feature_importance())
+
+
+def probability_columns(scored: DataFrame, classes: list[str], prefix: str = "prob_") -> DataFrame:
+    """Spread ``probs`` into one column per class, named after the class."""
+    return scored.select("row_id", "y_true", "y_pred",
+                         *[F.col("probs")[i].alias(f"{prefix}{c}") for i, c in enumerate(classes)])
+
+
+def score_with_stored(spark: SparkSession, model_path: str, lines: DataFrame,
+                      output: str | None = None) -> DataFrame:
+    """Score ``lines`` with the classifier stored at ``model_path``.
+
+    Returns row_id, y_true, y_pred, the model's classes and probs; when
+    ``output`` is given the scores are also written there as parquet with one
+    probability column per class.  A model without probabilities is refused.
+    """
+    model = Classifier.load(spark, model_path)
+    if not model.has_probabilities:
+        raise ValueError(f"the model stored at {model_path} gives no probabilities")
+    scored = model.predict(lines)
+    if output:
+        probability_columns(scored, model.classes).write.mode("overwrite").parquet(output)
+        scored = spark.read.parquet(output)
+        scored = scored.select("row_id", "y_true", "y_pred", F.array(
+            *[F.col(f"prob_{c}") for c in model.classes]).alias("probs"))
+    classes = F.array(*[F.lit(c) for c in model.classes])
+    return scored.select("row_id", "y_true", "y_pred", classes.alias("classes"), "probs")
+
+
+def score_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a logistic model fitted on training lines, then score every line with the stored copy."""
+    train, _ = train_test_lines(spark, folder)
+    model = Classifier.fit(_learner("logistic"), ensure_parallelism(train))
+    path = scratch_path(spark, "scoring-model")
+    model.save(spark, path)
+    lines = read_table(spark, folder, "match_rows")
+    return score_with_stored(spark, path, lines, scratch_path(spark, "scores"))

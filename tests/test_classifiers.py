@@ -79,3 +79,37 @@ def test_adaboost_handles_odd_rows(spark, odd_dir):
     out = model.predict(test)
     assert out.count() == test.count()
     assert out.where(F.col("y_pred").isNull()).count() == 0
+
+
+def test_feature_importance_shares(spark, sf_small):
+    out = C.feature_importance(spark, sf_small).cache()
+    assert out.columns == ["feature", "kind", "raw", "share", "position"]
+    kinds = {r[0] for r in out.select("kind").distinct().collect()}
+    assert kinds == {"split", "gain"}
+    for kind in kinds:
+        part = out.where(F.col("kind") == kind).toPandas().sort_values("position")
+        assert (part["raw"] >= 0).all()
+        assert abs(part["share"].sum() - 1) < 1e-9
+        assert list(part["position"]) == list(range(1, len(part) + 1))
+        ordered = part.sort_values(["raw", "feature"], ascending=[False, True])
+        assert list(ordered["feature"]) == list(part["feature"])
+
+
+def test_score_matches_every_line(spark, sf_small):
+    out = C.score_matches(spark, sf_small).cache()
+    assert out.columns == ["row_id", "y_true", "y_pred", "classes", "probs"]
+    lines = spark.read.parquet(f"{sf_small}/match_rows.parquet")
+    assert out.count() == lines.count() == out.select("row_id").distinct().count()
+    assert out.where(F.size("classes") != F.size("probs")).count() == 0
+    bad = out.where(F.abs(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-6).count()
+    assert bad == 0
+    first = F.element_at("classes", F.array_position("probs", F.array_max("probs")).cast("int"))
+    assert out.where(first != F.col("y_pred")).count() == 0
+
+
+def test_scoring_refuses_model_without_probabilities(spark, sf_small):
+    train, test = C.train_test_lines(spark, sf_small)
+    path = scratch_path(spark, "ridge-model")
+    Classifier.fit(RidgeLearner(), train).save(spark, path)
+    with pytest.raises(ValueError):
+        C.score_with_stored(spark, path, test)
