@@ -23,3 +23,34 @@ def test_cross_validate_model_laws(spark, sf_small):
 def test_cross_validate_handles_odd_rows(spark, odd_dir):
     out = selection.cross_validate_model(spark, odd_dir)
     assert out.count() == 5
+
+
+def test_seed_robustness_laws(spark, sf_small):
+    out = selection.seed_robustness(spark, sf_small).toPandas().sort_values("seed")
+    train, _ = C.train_test_lines(spark, sf_small)
+    n = train.count()
+    assert list(out["seed"]) == [0, 1, 2, 3, 4]
+    assert (out["fit_rows"] + out["held_rows"] == n).all()
+    assert (out["held_rows"] == -(-3 * n // 10)).all()
+    assert ((out["f1"] >= 0) & (out["f1"] <= 1)).all()
+    assert abs(out["mean_f1"].iloc[0] - out["f1"].mean()) < 1e-9
+    assert abs(out["std_f1"].iloc[0] - out["f1"].std(ddof=0)) < 1e-9
+
+
+def test_fold_ranks_match_a_brute_force_count(spark, odd_dir):
+    train, _ = C.train_test_lines(spark, odd_dir)
+    from sparktab.operators import sampling as S
+    folded = S.stratified_folds(train.select("row_id", "Div"), "Div", "row_id", 5, None)
+    got = selection.fold_ranks(folded.repartition(3), "row_id", 5).toPandas().sort_values("row_id")
+    ids, folds = got["row_id"].to_numpy(), got["fold"].to_numpy()
+    for i, ranks in enumerate(got["_ranks"]):
+        for f in range(5):
+            assert ranks[f] == ((ids < ids[i]) & (folds != f)).sum()
+
+
+def test_learning_curve_laws(spark, sf_small):
+    out = selection.learning_curve(spark, sf_small, steps=3).toPandas().sort_values("step")
+    assert list(out["step"]) == [1, 2, 3]
+    assert out["train_rows"].is_monotonic_increasing
+    for c in ["train_mean", "train_std", "test_mean", "test_std"]:
+        assert ((out[c] >= 0) & (out[c] <= 1)).all()
