@@ -89,7 +89,14 @@ class PCAFit:
 
 def discriminant_values(df: DataFrame, cols: Sequence[str], label: str,
                         scaler: Standardizer | None = None, tol: float = 1e-10) -> np.ndarray:
-    """Eigenvalues of Sw^-1 Sb (descending), the discriminant strengths.
+    """Eigenvalues of Sw^-1 Sb (descending), the discriminant strengths."""
+    return discriminant_axes(df, cols, label, scaler, tol)[0]
+
+
+def discriminant_axes(df: DataFrame, cols: Sequence[str], label: str,
+                      scaler: Standardizer | None = None,
+                      tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray, Standardizer]:
+    """Discriminant strengths (descending), their directions over the standardized features, and the scaler.
 
     Sw is the within-class scatter and Sb the between-class scatter of the
     standardized features.  A singular Sw is handled by dropping its null
@@ -118,8 +125,9 @@ def discriminant_values(df: DataFrame, cols: Sequence[str], label: str,
     w_vals, w_vecs = np.linalg.eigh(sw)
     keep = w_vals > tol * max(w_vals.max(), 1.0)
     whiten = w_vecs[:, keep] / np.sqrt(w_vals[keep])
-    vals = np.linalg.eigvalsh(whiten.T @ sb @ whiten)
-    return np.sort(np.clip(vals, 0.0, None))[::-1]
+    vals, vecs = np.linalg.eigh(whiten.T @ sb @ whiten)
+    order = np.argsort(vals)[::-1]
+    return np.clip(vals[order], 0.0, None), whiten @ vecs[:, order], scaler
 
 
 def spectrum_rows(values: np.ndarray, count: int) -> list[tuple[int, float, float]]:
