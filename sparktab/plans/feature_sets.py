@@ -16,8 +16,10 @@ keyed by ``row_id``:
 
 Lines missing a numeric feature are left out of the sets that need every
 feature (selection, components), as the fits are made on complete lines.
-The job returns one row per written set and split with its rows and
-columns, read back from the files.
+The jobs return one row per written set and split with its rows and
+columns, read back from the files.  ``export_feature_sets`` splits the
+feed by the prediction log; ``prepare_model_sets`` first builds the cleaned
+feature table and splits it 70/30 by league with a seed.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ from pyspark.sql import functions as F
 from sparktab.functions.features import time_of_day
 from sparktab.operators import encoding as E
 from sparktab.operators import reduction as R
+from sparktab.operators import sampling as Sa
 from sparktab.operators import selection as S
 from sparktab.plans.common import predicted_ids, with_split
+from sparktab.plans.feature_table import build_feature_table
 from sparktab.plans.preparation import NUMERIC_FEATURES, PCA_VARIANCE, SELECTED_FEATURES
 from sparktab.session import scratch_path
 from sparktab.sources.tables import read_table, write_table
@@ -44,8 +48,11 @@ def build_feature_sets(lines: DataFrame, selected: int = SELECTED_FEATURES,
     keep = ["row_id", "split"]
     sets: dict[str, DataFrame] = {"original": lines.select(*keep, *NUMERIC_FEATURES)}
 
-    timed = lines.withColumn("time_category", time_of_day("Time"))
-    onehot = E.OneHotEncoder("time_category").fit(train.withColumn("time_category", time_of_day("Time")))
+    if "time_category" not in lines.columns:
+        lines = lines.withColumn("time_category", time_of_day("Time"))
+        train = lines.where(F.col("split") == "train")
+    timed = lines
+    onehot = E.OneHotEncoder("time_category").fit(train)
     scaler = E.Standardizer(NUMERIC_FEATURES).fit(train)
     sets["processed"] = timed.select(
         *keep, *[c.alias(n) for n, c in onehot.columns().items()],
@@ -79,13 +86,11 @@ def build_feature_sets(lines: DataFrame, selected: int = SELECTED_FEATURES,
     return sets
 
 
-def export_feature_sets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Write the six sets under ``root`` (a new work sub-folder by default) and report them."""
-    rows = read_table(spark, folder, "match_rows")
-    lines = with_split(rows, predicted_ids(spark, folder))
-    root = (root or scratch_path(spark, "feature-sets")).rstrip("/")
+def write_feature_sets(spark: SparkSession, sets: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write each set under ``root/<name>`` partitioned by split; report rows and columns read back."""
+    root = root.rstrip("/")
     report = None
-    for name, df in build_feature_sets(lines).items():
+    for name, df in sets.items():
         write_table(df, f"{root}/{name}", partition_by=["split"])
         back = spark.read.parquet(f"{root}/{name}")
         width = len(back.columns) - 1
@@ -93,3 +98,25 @@ def export_feature_sets(spark: SparkSession, folder: str, root: str | None = Non
             F.lit(name).alias("feature_set"), "split", "rows", F.lit(width).alias("columns"))
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def export_feature_sets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Six sets of the feed's lines, split by the prediction log (test = predicted lines)."""
+    rows = read_table(spark, folder, "match_rows")
+    lines = with_split(rows, predicted_ids(spark, folder))
+    return write_feature_sets(spark, build_feature_sets(lines), root or scratch_path(spark, "feature-sets"))
+
+
+def prepare_model_sets(spark: SparkSession, folder: str, root: str | None = None,
+                       test_size: float = 0.3, seed: int = 42) -> DataFrame:
+    """Clean the feed, split it 70/30 by league (seeded), and export the six sets of the cleaned lines.
+
+    The cleaned table is written once to the work folder, so the several
+    fits and the six writes read it instead of re-deriving it.
+    """
+    cleaned = build_feature_table(read_table(spark, folder, "match_rows"))
+    split = Sa.stratified_split(cleaned, "Div", "row_id", test_size, seed)
+    path = scratch_path(spark, "cleaned-split")
+    write_table(split, path)
+    lines = spark.read.parquet(path)
+    return write_feature_sets(spark, build_feature_sets(lines), root or scratch_path(spark, "model-sets"))

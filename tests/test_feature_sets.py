@@ -21,3 +21,11 @@ def test_export_round_trip(spark, sf_small):
     # Standardized columns have mean 0 on the training side.
     proc = spark.read.parquet(f"{root}/processed").where("split = 'train'")
     assert abs(proc.agg(F.avg("HS")).first()[0]) < 1e-9
+
+
+def test_prepare_model_sets_splits_cleaned_lines(spark, odd_dir):
+    report = feature_sets.prepare_model_sets(spark, odd_dir).toPandas()
+    assert {"original", "processed", "labels", "selected", "principal"} <= set(report["feature_set"])
+    labels = report[report["feature_set"] == "labels"].set_index("split")["rows"]
+    total = labels.sum()
+    assert labels["test"] == -(-3 * total // 10)
