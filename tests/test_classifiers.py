@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparktab.models.base import Classifier
+from sparktab.models.boosting import DepthwiseBoosting, LeafwiseBoosting, SymmetricBoosting
 from sparktab.models.ensembles import AdaBoostLearner, ExtraTreesLearner
 from sparktab.models.ridge import RidgeLearner
 from sparktab.plans import classifiers as C
@@ -113,3 +114,18 @@ def test_scoring_refuses_model_without_probabilities(spark, sf_small):
     Classifier.fit(RidgeLearner(), train).save(spark, path)
     with pytest.raises(ValueError):
         C.score_with_stored(spark, path, test)
+
+
+@pytest.mark.parametrize("learner", [DepthwiseBoosting(rounds=3), LeafwiseBoosting(rounds=3, leaves=8),
+                                     SymmetricBoosting(rounds=3, depth=3)],
+                         ids=["depthwise", "leafwise", "symmetric"])
+def test_boosting_runs_and_loss_never_rises(spark, sf_small, learner):
+    train, test = C.train_test_lines(spark, sf_small)
+    model = Classifier.fit(learner, train)
+    losses = [h["learn_loss"] for h in model.learner.history]
+    assert len(losses) == 3
+    assert all(b <= a + 1e-6 for a, b in zip(losses, losses[1:]))
+    out = model.predict(test)
+    assert out.count() == test.count()
+    bad = out.where(F.abs(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-6).count()
+    assert bad == 0
