@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, simhash, toxicity
+from sparktab.llm import language_id, nearest, simhash, toxicity, url_filter, warc
 from sparktab.llm.storage import read_documents
+from sparktab.session import scratch_path
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,11 +31,33 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the labelled documents is held out of training."""
     docs = read_documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = toxicity.fit(labelled_documents(docs.where(~held_out), read_documents(spark, folder, "labels")))
+    model = toxicity.fit(docs, read_documents(spark, folder, "labels").where(~held_out))
     scored = toxicity.score(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the labelled documents."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of highest inner product for every vector whose id is divisible by 50."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (read_documents(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite)
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    return nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5, id_col="vec_id").select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and list the records."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_documents(spark, folder, "pages"), path, datetime.now(timezone.utc))
+    return warc.read_archives(spark, path, with_payload=False).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
+
+
+def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by rules on its address and by the decisions on its aliases."""
+    return url_filter.judge(read_documents(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")

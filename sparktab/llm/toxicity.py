@@ -45,18 +45,21 @@ def present(column: pa.Array, size: int, bits: int, wanted: np.ndarray | None =
         yield first, end, pairs >> (bits + 1), pairs & ((2 << bits) - 1)
 
 
-def fit(rows: DataFrame, text_col: str = "text", label_col: str = "toxic", size: int = 5, bits: int = 18,
-        rows_per_label: int = 15000, least_ratio: float = 1.0, smoothing: float = 0.5) -> ToxicityModel:
-    """Learn from texts labelled 1 (toxic) or 0; other labels and null texts are left out.
-
-    ``rows_per_label`` bounds the texts of each label that are learned from
-    (picked by a hash of the text).  N-grams whose log-count ratio is below
-    ``least_ratio`` either way tell too little and get weight zero.  With
-    only one of the labels present, every text scores that label's share.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+        size: int = 5, bits: int = 18, rows_per_label: int = 15000, least_ratio: float = 1.0, smoothing: float = 0.5) -> ToxicityModel:
+    """Learn from documents labelled 1 (toxic) or 0; other labels and null texts are left out.
+
+    ``rows_per_label`` bounds the documents of each label that are learned
+    from (picked by a hash of the id), so their ids are few enough to be
+    broadcast and the texts are not shuffled.  N-grams whose log-count ratio
+    is below ``least_ratio`` either way tell too little and get weight zero.
+    With only one of the labels present, every text scores near that label.
     """
-    rows = (rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .where("text is not null and label in (0, 1)"))
-    sample = materialise(balanced_sample(rows, F.col("text"), "label", rows_per_label), "toxicity-sample")
+    labels = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .where("id is not null and label in (0, 1)"))
+    chosen = balanced_sample(labels, F.col("id"), "label", rows_per_label)
+    sample = materialise(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+                         .join(F.broadcast(chosen), "id").select("text", "label", "_share"), "toxicity-sample")
     totals = {r["label"]: (r["n"], r["share"]) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.first("_share").alias("share")).collect()}
     if len(totals) < 2:
         return ToxicityModel(np.zeros((1 << bits) + 1), 20.0 if 1 in totals else -20.0, size, bits)

@@ -54,7 +54,7 @@ def test_toxicity_of_held_out_texts(spark):
             words[int(rng.integers(40))] = str(rng.choice(["Grobbix!", "vlenk"]))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(docs.where("doc_id < 300"))
+    model = toxicity.fit(docs, docs.where("doc_id < 300"))
     found = toxicity.score(docs.where("doc_id >= 300"), model).collect()
     assert np.mean([(r["score"] >= 0.3) == (r["toxic"] == 1) for r in found]) > 0.95
 
@@ -62,7 +62,7 @@ def test_toxicity_of_held_out_texts(spark):
 def test_toxicity_of_odd_texts_and_single_labels(spark):
     docs = spark.createDataFrame([(1, None, 1, 0.5), (2, "", 0, 0.5), (3, "ka lo", None, 0.5), (3, "ka lo", 7, 0.5)],
                                  "doc_id long, text string, toxic int, score double")
-    scores = [r["score"] for r in toxicity.score(docs, toxicity.fit(docs)).collect()]
+    scores = [r["score"] for r in toxicity.score(docs, toxicity.fit(docs, docs)).collect()]
     assert len(scores) == 4 and all(0 <= s < 0.3 for s in scores)
-    assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0))).count() == 0
-    assert all(r["score"] > 0.9 for r in toxicity.score(docs, toxicity.fit(docs.select("text", F.lit(1).alias("toxic")))).collect())
+    assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), docs.limit(0))).count() == 0
+    assert all(r["score"] > 0.9 for r in toxicity.score(docs, toxicity.fit(docs, docs.withColumn("toxic", F.lit(1)))).collect())
