@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, nearest, simhash, toxicity, url_filter, warc
+from sparktab.llm import language_id, licenses, nearest, packing, simhash, toxicity, url_filter, warc
 from sparktab.llm.storage import read_documents
 from sparktab.session import scratch_path
 
@@ -61,3 +61,22 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rules on its address and by the decisions on its aliases."""
     return url_filter.judge(read_documents(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 4096."""
+    return packing.pack(read_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or whose notices it holds."""
+    found = licenses.scan(read_documents(spark, folder).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min("names.first_word").alias("first_word"),
+                        F.array_max("names.first_word").alias("last_word"), _joined(F.col("names.label")).alias("base_labels"),
+                        _joined(F.concat("names.label", "spans.label")).alias("labels"),
+                        F.coalesce(F.array_max("spans.share"), F.when(F.size("names") > 0, F.lit(0.5)), F.lit(0.0)).alias("score"))
