@@ -8,6 +8,7 @@ worker keeps the ids of the words it has seen and looks them up in bulk.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -22,14 +23,22 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """Pieces of a word that are encoded apart anyway: a comma or stop after a plain letter or digit.
+# A stop or comma after a plain letter or digit at a word's end is encoded apart anyway.
+_CLOSING = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=\s)")
+_END = b"\xff"  # in no UTF-8 text: the word that closes a text
 
-    ASCII letters are lower-cased, as the tokenizer would do it.
-    """
-    if word.isascii() and b"<|" not in word:  # special tokens keep their case
-        word = word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in b",." and word[-2:-1].isalnum() else (word,)
+
+class _Codes(dict):
+    """Numbers words in the order in which they are first asked for; ``new`` lists those not encoded yet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        code = self[word] = len(self)
+        return code
 
 
 class WordTokens:
@@ -43,35 +52,30 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.parts: dict[bytes, list[int]] = {}
+        self.codes = _Codes()
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text closed by ``end_id``, and where each text starts."""
         if len(self.codes) > MOST_WORDS:
             self._forget()
-        rows = [(t or b"").split() for t in texts]
-        closing = b" "  # no word: stands for the end of a text
-        new = sorted(set(chain.from_iterable(rows)) - self.codes.keys())
-        parts = [_parts(w) for w in new]
-        missing = sorted({p for own in parts for p in own} - self.parts.keys())
-        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in missing], add_special_tokens=False)
-        self.parts.update((p, e.ids) for p, e in zip(missing, encoded))
-        found = [list(chain.from_iterable(map(self.parts.__getitem__, own))) for own in parts]
-        if closing not in self.codes:
-            new, found = [*new, closing], [*found, [end_id]]
-        if new:
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        whole = b"".join([(t or b"") + b" \xff " for t in texts])
+        if whole.count(_END) != len(texts):  # bytes that aren't UTF-8
+            whole = b"".join([(t or b"").decode("utf-8", "replace").encode() + b" \xff " for t in texts])
+        if not (b"<|" in whole or b"\xcc" in whole or b"\xcd" in whole):  # special tokens and combining marks depend on case
+            whole = whole.lower()
+        words = np.fromiter(map(self.codes.__getitem__, _CLOSING.sub(rb" \1", whole).split()), np.int64)
+        if new := self.codes.new:
+            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            found = [[end_id] if w == _END else e.ids for w, e in zip(new, encoded)]
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
-        for row in rows:
-            row.append(closing)
-        words = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(rows)), np.int64)
+            self.codes.new = []
         lengths = self.starts[words + 1] - self.starts[words]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[words] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.concatenate(([0], ends[np.cumsum([len(r) for r in rows]) - 1] if rows else [])).astype(np.int64)
+        closed = ends[words == self.codes[_END]] if len(words) else ends
+        return ids, np.concatenate(([0], closed)).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
