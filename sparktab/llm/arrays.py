@@ -1,8 +1,9 @@
-"""NumPy views of Arrow batches: raw text bytes, and rows grouped by a sorted key."""
+"""NumPy views of Arrow batches: raw text bytes, their words, and rows grouped by a sorted key."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,42 @@ def chunks(starts: np.ndarray, most_bytes: int = 1 << 22) -> Iterator[tuple[int,
         row = end
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
+
+
+@dataclass(frozen=True)
+class Words:
+    """Words of rows of text: runs of ASCII letters, digits and bytes beyond ASCII, A-Z lower-cased."""
+
+    text: np.ndarray  # the lower-cased bytes and eight zeros
+    firsts: np.ndarray  # where each word starts in them
+    lengths: np.ndarray
+    rows: np.ndarray  # the first word of each row; one more than rows
+
+    def eight_bytes(self, at: np.ndarray) -> np.ndarray:
+        """Up to eight bytes of each word from the given places on, as numbers."""
+        return np.ndarray((len(self.text) - 7,), "<u8", self.text.data, 0, (1,))[at] & _FIRST_BYTES[np.minimum(self.lengths, 8)]
+
+
+def split_words(data: np.ndarray, starts: np.ndarray) -> Words:
+    """Words of rows of UTF-8 bytes; a word never goes on into the next row."""
+    text = np.append(_LOWER[data], np.zeros(8, np.uint8))
+    inside = _IN_WORD[text]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1  # starts and ends of words in turn
+    if inside[0]:
+        edges = np.concatenate(([0], edges))
+    fresh = np.unique(starts[(starts > 0) & (starts < len(data))])
+    cut = fresh[inside[fresh] & inside[fresh - 1]]  # a row starts in the middle of a run
+    if len(cut):
+        edges = np.sort(np.concatenate((edges, cut, cut)), kind="stable")
+    firsts = edges[::2].copy()
+    return Words(text, firsts, edges[1::2] - firsts, np.searchsorted(firsts, starts))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Columns of batches sorted by the first column, cut so that no group is split."""
     held: list[np.ndarray] | None = None

@@ -17,15 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktab.llm.arrays import chunks, text_bytes
+from sparktab.llm.arrays import chunks, split_words, text_bytes
 from sparktab.llm.license_texts import NAMES, NOTICES
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_IN_WORD = np.zeros(256, bool)
-_IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
 class SuffixAutomaton:
@@ -102,20 +97,9 @@ class Scanner:
 
     def scan_rows(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, list, list]]:
         """Words, names (label, first word) and spans (label, first word, last word, share) of each row."""
-        text = np.append(_LOWER[data], np.zeros(8, np.uint8))
-        inside = _IN_WORD[text]
-        edge = inside.copy()
-        edge[1:] &= ~inside[:-1]
-        fresh = starts[:-1][starts[:-1] < len(data)]
-        edge[fresh] = inside[fresh]
-        firsts = np.flatnonzero(edge)
-        closes = np.ones(len(text), bool)
-        closes[:-1] = ~inside[1:]
-        closes[fresh[fresh > 0] - 1] = True
-        lengths = np.flatnonzero(inside & closes) + 1 - firsts
-        own = np.searchsorted(firsts, starts)
-        eight = np.ndarray((len(text) - 7,), "<u8", text.data, 0, (1,))[firsts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-        keys = self._key(eight, lengths.astype(np.uint64))
+        split = split_words(data, starts)
+        text, firsts, lengths, own = split.text, split.firsts, split.lengths, split.rows
+        keys = self._key(split.eight_bytes(firsts), lengths.astype(np.uint64))
         place = np.searchsorted(self.keys, keys)
         known = self.keys[np.minimum(place, len(self.keys) - 1)] == keys
         # Runs of licence words; only those long enough to hold a match are streamed.

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import language_id, licenses, nearest, packing, simhash, toxicity, url_filter, warc
+from sparktab.llm import decontamination, language_id, licenses, nearest, packing, simhash, toxicity, url_filter, warc
 from sparktab.llm.storage import read_documents
 from sparktab.session import scratch_path
 
@@ -36,6 +36,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it stands there."""
+    found = decontamination.find_leaks(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors of highest inner product for every vector whose id is divisible by 50."""

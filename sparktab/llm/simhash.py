@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sparktab.llm.arrays import whole_groups
 from sparktab.llm.components import connected_components
-from sparktab.llm.storage import materialise
+from sparktab.llm.storage import fresh_name, materialise
 
 SEED = 42
 _CHUNK = 1 << 16
@@ -174,3 +174,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = materialise(smallest.join(linked, "fingerprint", "left")
                       .select("fingerprint", F.coalesce("reached", "least_id").alias("component_id")), "fingerprint-ids")
     return prints.join(ids, "fingerprint", "left").select("id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component: that with the smallest id (null last).
+
+    Rows are told apart by id and text, so documents that share an id but not
+    their text are judged on their own; of wholly repeated rows one stays.
+    """
+    key = fresh_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    found = materialise(near_duplicates(keyed.select(key, text_col), key, text_col, shingle_words, max_bits)
+                        .groupBy("id", "component_id").agg(F.count("*").alias("copies")), "near-duplicate-rows")
+    kept = keyed.join(found.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_dropped")),
+                      F.col(key).eqNullSafe(F.col("_dropped")), "left_anti")
+    repeated = materialise(found.where((F.col("copies") > 1) & F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_repeated")), "repeated-rows")
+    if not repeated.isEmpty():
+        again = F.col(key).eqNullSafe(F.col("_repeated"))
+        kept = kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
