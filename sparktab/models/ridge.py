@@ -19,6 +19,28 @@ from sparktab.models.base import FittedLearner, Learner, register, save_json_sta
 from sparktab.models.moments import sum_vectors
 
 
+def moments_size(d: int, k: int) -> int:
+    return 1 + d + k + d * d + d * k
+
+
+def moments(x: np.ndarray, label: np.ndarray, k: int) -> np.ndarray:
+    """Count, sums and products of some rows' features and plus/minus-one targets, as one vector."""
+    y = -np.ones((len(x), k))
+    y[np.arange(len(x)), label] = 1.0
+    return np.concatenate([[len(x)], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
+
+
+def solve_moments(v: np.ndarray, d: int, k: int, alpha: float, standardize: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Weights (features x classes) and intercepts of the ridge regression that summed moments describe."""
+    n, sx, sy = v[0], v[1:1 + d], v[1 + d:1 + d + k]
+    xx = v[1 + d + k:1 + d + k + d * d].reshape(d, d) - np.outer(sx, sx) / n
+    xy = v[1 + d + k + d * d:].reshape(d, k) - np.outer(sx, sy) / n
+    scale = np.sqrt(np.maximum(np.diag(xx) / n, 0.0)) if standardize else np.ones(d)
+    scale[scale < 1e-9] = 1.0
+    w = np.linalg.solve(xx / np.outer(scale, scale) + alpha * np.eye(d), xy / scale[:, None]) / scale[:, None]
+    return w, sy / n - (sx / n) @ w
+
+
 class RidgeLearner(Learner):
     """L2-penalised least squares on plus/minus-one targets, one column per class."""
 
@@ -37,22 +59,11 @@ class RidgeLearner(Learner):
         stds[stds == 0] = 1.0
         if not self.standardize:
             means, stds = np.zeros(d), np.ones(d)
+
         def partial(b):
-            x = (b[features].to_numpy(dtype=float) - means) / stds
-            y = -np.ones((len(b), k))
-            y[np.arange(len(b)), b["label"].to_numpy(dtype=int)] = 1.0
-            return np.concatenate([[len(b)], x.sum(0), y.sum(0), (x.T @ x).ravel(), (x.T @ y).ravel()])
-
-        size = 1 + d + k + d * d + d * k
-        v = sum_vectors(data, features + ["label"], size, partial)
-        n = v[0]
-        sx, sy = v[1:1 + d], v[1 + d:1 + d + k]
-        xx = v[1 + d + k:1 + d + k + d * d].reshape(d, d)
-        xy = v[1 + d + k + d * d:].reshape(d, k)
-        xtx = xx - np.outer(sx, sx) / n
-        xty = xy - np.outer(sx, sy) / n
-        w = np.linalg.solve(xtx + self.alpha * np.eye(d), xty)
-        b = sy / n - (sx / n) @ w
+            return moments((b[features].to_numpy(dtype=float) - means) / stds, b["label"].to_numpy(dtype=int), k)
+
+        w, b = solve_moments(sum_vectors(data, features + ["label"], moments_size(d, k), partial), d, k, self.alpha)
         # Fold the standardization into the weights: score = x' (w / std) + (b - mean' w / std).
         w_raw = w / stds[:, None]
         b_raw = b - means @ w_raw

@@ -118,13 +118,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered season CSV files with the feed's declared schema.
 
-    Empty cells become NULL.  The header must name the feed's columns; the
-    load-time columns (``row_id``, ``source_file``, ``loaded_at``) are added
+    Empty cells become NULL.  The header must name the feed's columns in the
+    schema's order, else the read fails; the load-time columns (``row_id``, ``source_file``, ``loaded_at``) are added
     by the caller when absent from the files.
     """
     feed_cols = [f for f in MATCH_ROWS_SCHEMA.fields
                  if f.name not in ("row_id", "source_file", "loaded_at")]
     return (spark.read.option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "PERMISSIVE")
             .schema(T.StructType(feed_cols))
             .csv(path))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparktab.functions.dates import parse_match_date
 from sparktab.operators.merge import LatestTable
-from sparktab.sources.tables import SCHEMAS
+from sparktab.sources.tables import SCHEMAS, table_path
 
 MATCH_KEY = ["Div", "Season", "Date", "HomeTeam", "AwayTeam"]
 
@@ -33,16 +33,18 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       pattern: str | None = None) -> DataFrame:
     """Stream the parquet files of table ``name`` found in ``folder`` (declared schema).
 
-    By default the files named ``<name>.parquet`` are read, as in a folder
-    holding one file per table; for a folder that holds only this table's
-    files, pass ``pattern="*.parquet"``.  New files are picked up as they
-    appear and each file is read in exactly one micro-batch.
+    The table is a file or a folder of part files.  When ``folder`` itself
+    holds the table's files, as a landing folder does, pass
+    ``pattern="*.parquet"``.  New files are picked up as they appear and each
+    file is read in exactly one micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a plain path to a single file is refused, a pattern isn't
 
 
 def utc_day(ts: Column | str) -> Column:

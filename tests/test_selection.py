@@ -1,7 +1,10 @@
 """Cross-validation: exact fold sizes, held-out accuracy, one row per fold."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from sparktab.models import ridge
 from sparktab.plans import classifiers as C
 from sparktab.plans import selection
 
@@ -48,6 +51,22 @@ def test_fold_ranks_match_a_brute_force_count(spark, odd_dir):
             assert ranks[f] == ((ids < ids[i]) & (folds != f)).sum()
 
 
+def test_ridge_from_added_moments_equals_least_squares():
+    rng = np.random.default_rng(0)
+    x, label = rng.normal(size=(200, 4)) * [1, 5, 0.1, 2] + 3, rng.integers(0, 3, 200)
+    v = ridge.moments(x[:90], label[:90], 3) + ridge.moments(x[90:], label[90:], 3)
+    w, intercept = ridge.solve_moments(v, 4, 3, 2.0, standardize=True)
+    z = (x - x.mean(0)) / x.std(0)
+    y = np.where(label[:, None] == np.arange(3), 1.0, -1.0)
+    plain = np.linalg.solve(z.T @ z + 2 * np.eye(4), z.T @ (y - y.mean(0)))
+    assert np.allclose(x @ w + intercept, z @ plain + y.mean(0))
+
+
+def test_weighted_f1_of_counts():
+    assert selection.confusion_f1(np.array([[2, 1], [0, 3]])) == pytest.approx((0.8 * 3 + 6 / 7 * 3) / 6)
+    assert selection.confusion_f1(np.zeros((2, 2))) == 0
+
+
 def test_learning_curve_laws(spark, sf_small):
     out = selection.learning_curve(spark, sf_small, steps=3).toPandas().sort_values("step")
     assert list(out["step"]) == [1, 2, 3]

@@ -24,6 +24,14 @@ def test_stream_job_matches_sql(spark, data_root, job, sql, key, which):
     assert_same(job(spark, folder), duck(folder), sql, key=key)
 
 
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_job_reads_tables_of_several_files(spark, odd_dir, job, sql, key):
+    folder = scratch_path(spark, "part-files")
+    for name in ("match_rows", "boost_rounds"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same(job(spark, folder), duck(odd_dir), sql, key=key)
+
+
 def test_restart_resumes_without_double_counting(spark, odd_dir):
     # Deliver the feed as two files; the second arrives after the first run stopped.
     rows = read_table(spark, odd_dir, "match_rows")
