@@ -1,0 +1,175 @@
+"""Training rows packed into blocks of byte bins, for boosting.
+
+A block holds some thousand rows as NumPy arrays: bin numbers, labels, ids and
+running margins.  A histogram pass is one job over the blocks in which every
+task sums its rows' gradients per (node, feature, bin); the tree travels as
+data, so no query is compiled anew per level.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparktab.models.hist import Tree
+
+BLOCK_ROWS = 32_768
+ROWS_A_PARTITION = 50_000
+DRIVER_BYTES = 64_000_000  # partial histograms beyond this are summed by a shuffle first
+HESSIAN_FLOOR = 1e-16
+SCHEMA = "bins binary, labels binary, ids binary, margins binary"
+LOSS = -1  # the slot in which tasks report rows and summed loss
+
+
+def pack(data: DataFrame, features: list[str], cuts: list[list[float]], base: list[float], rows: int) -> BlockRows:
+    """Blocks of ``data``'s rows, dealt by a hash of the id so that they don't depend on the cluster's size."""
+    edges = [np.array(c) for c in cuts]
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, BLOCK_ROWS):
+                b = whole.slice(first, BLOCK_ROWS)
+                bins = np.stack([np.searchsorted(e, b.column(i + 2).to_numpy(zero_copy_only=False)) for i, e in enumerate(edges)], axis=1)
+                arrays = (bins.astype(np.uint8), b.column(1).to_numpy(zero_copy_only=False).astype(np.int32),
+                          b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), np.tile(np.array(base, np.float64), (b.num_rows, 1)))
+                yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], names=["bins", "labels", "ids", "margins"])
+
+    parts = max(8, rows // ROWS_A_PARTITION)
+    packed = (data.select("row_id", F.col("label").cast("int").alias("label"), *features).repartition(parts, F.xxhash64("row_id"))
+              .sortWithinPartitions("row_id").mapInArrow(blocks, SCHEMA))
+    return BlockRows(packed, parts, len(features), max(map(len, cuts), default=0) + 1, len(base))
+
+
+def walk(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """The leaf that each row of bins reaches."""
+    feature, cut, left, right = (np.array(x) for x in (tree.feature, tree.bin, tree.left, tree.right))
+    node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
+    while len(rows := rows[left[node[rows]] >= 0]):
+        at = node[rows]
+        node[rows] = np.where(bins[rows, feature[at]] <= cut[at], left[at], right[at])
+    return node
+
+
+def _drawn(ids: np.ndarray, share: float, seed: int) -> np.ndarray:
+    mixed = (ids.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(11)) / 2.0**53 < share
+
+
+class BlockRows:
+    """Packed rows with the margins of all trees so far."""
+
+    def __init__(self, frame: DataFrame, partitions: int, features: int, bins: int, classes: int) -> None:
+        self.partitions = partitions
+        self.frame, self.features, self.bins, self.classes = frame.persist(), features, bins, classes
+        self.share, self.seed = 1.0, 0
+        self.known: dict[int, np.ndarray] = {}  # this round's histograms by node
+
+    def _read(self, batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, ...]:
+        bins, labels, ids, margins = (np.frombuffer(c[i].as_buffer(), t) for c, t in zip(batch.columns, (np.uint8, np.int32, np.int64, np.float64)))
+        return bins.reshape(-1, self.features), labels, ids, margins.reshape(-1, self.classes)
+
+    def _plain(self) -> "BlockRows":
+        copy = object.__new__(BlockRows)
+        copy.features, copy.bins, copy.classes, copy.share, copy.seed = self.features, self.bins, self.classes, self.share, self.seed
+        return copy
+
+    def start_round(self, share: float, seed: int) -> float:
+        """Choose the round's rows, sum the root's histogram and return the mean loss of all rows."""
+        self.share, self.seed = share, seed
+        found = self._sums(Tree(), [0])
+        self.known = {n: v for n, v in found.items() if n != LOSS}
+        return float(found[LOSS][1] / max(found[LOSS][0], 1)) if LOSS in found else 0.0
+
+    def histograms(self, tree: Tree, nodes: list[int]) -> dict[int, dict[str, np.ndarray]]:
+        """Per node: count ``c``, gradients ``g`` and hessians ``h`` of each class, by feature and bin.
+
+        Of two children only the left one is summed; the right one is what is
+        left of the parent.
+        """
+        of = {tree.right[p]: (p, tree.left[p]) for p in range(len(tree.left)) if tree.left[p] >= 0}
+        derived = [n for n in nodes if n in of and of[n][0] in self.known and of[n][1] in nodes]
+        scanned = [n for n in nodes if n not in self.known and n not in derived]
+        found = {n: self.known[n] for n in nodes if n in self.known} | (self._sums(tree, scanned) if scanned else {})
+        found |= {n: self.known[of[n][0]] - found[of[n][1]] for n in derived if of[n][1] in found}
+        self.known |= found
+        k = self.classes
+        out = {}
+        for n in nodes:
+            if n in found:
+                a = found[n].reshape(2 * k + 1, self.features, self.bins)
+                out[n] = {"c": a[0], "g": a[1:k + 1], "h": a[k + 1:]}
+        return out
+
+    def _sums(self, tree: Tree, nodes: list[int]) -> dict[int, np.ndarray]:
+        own = self._plain()
+        place = np.full(len(tree.feature), -1)
+        place[nodes] = np.arange(len(nodes))
+        d, nb, k = self.features, self.bins, self.classes
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, loss = np.zeros((len(nodes), 2 * k + 1, d, nb)), np.zeros(2)
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    bins, labels, ids, margins = own._read(batch, i)
+                    p = np.exp(margins - margins.max(axis=1, keepdims=True))
+                    p /= p.sum(axis=1, keepdims=True)
+                    loss += len(p), -np.log(np.maximum(p[np.arange(len(p)), labels], 1e-300)).sum()
+                    at = place[walk(tree, bins)]
+                    keep = at >= 0
+                    if own.share < 1:
+                        keep &= _drawn(ids, own.share, own.seed)
+                    at, bins, p, labels = at[keep], bins[keep], p[keep], labels[keep]
+                    target = labels[:, None] == np.arange(k)
+                    stats = np.concatenate((np.ones((len(p), 1)), p - target, np.maximum(p * (1 - p), HESSIAN_FLOOR)), axis=1).T.copy()
+                    for f in range(d):
+                        slot = at * nb + bins[:, f]
+                        for j, s in enumerate(stats):
+                            total[:, j, f] += np.bincount(slot, s, len(nodes) * nb).reshape(-1, nb)
+            yield _rows([LOSS, *nodes], [loss, *total])
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = _added(((n, v) for b in batches for n, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist())))
+            if found:
+                yield _rows(list(found), list(found.values()))
+
+        parts = self.frame.mapInArrow(partial, "node long, sums binary")
+        if self.partitions * len(nodes) * (2 * k + 1) * d * nb * 8 > DRIVER_BYTES:
+            parts = parts.repartition("node").mapInArrow(summed, "node long, sums binary")
+        return _added((r[0], r[1]) for r in parts.collect())
+
+    def add_tree(self, tree: Tree) -> "BlockRows":
+        """The rows with a tree's leaf values added to their margins."""
+        own = self._plain()
+        values = np.array([v if v is not None else [0.0] * self.classes for v in tree.value])
+
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                margins = []
+                for i in range(batch.num_rows):
+                    bins, _, _, old = own._read(batch, i)
+                    margins.append((old + values[walk(tree, bins)]).tobytes())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(margins, pa.binary())], names=batch.schema.names)
+
+        return BlockRows(self.frame.mapInArrow(added, SCHEMA), self.partitions, self.features, self.bins, self.classes)
+
+    def cut_lineage(self) -> None:
+        """Write the rows to the checkpoint folder and go on from there."""
+        old, self.frame = self.frame, self.frame.checkpoint(eager=True).persist()
+        old.unpersist()
+
+
+def _rows(nodes: list[int], sums: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in sums], pa.binary())], names=["node", "sums"])
+
+
+def _added(parts: Iterator[tuple[int, bytes]]) -> dict[int, np.ndarray]:
+    found: dict[int, np.ndarray] = {}
+    for node, sums in parts:
+        own = np.frombuffer(sums, np.float64)
+        found[node] = found[node] + own if node in found else own
+    return found

@@ -2,8 +2,8 @@
 
 Every round fits one tree whose leaves hold a K-vector (one value per
 class), with the split gain summed over classes - the multi-output form of
-Newton boosting.  Per-row state is the binned features and the K running
-margins, kept in a cached DataFrame that is replaced each round and
+Newton boosting.  Rows are packed into blocks with their binned features and
+K running margins, kept in a cached DataFrame that is replaced each round and
 checkpointed to the shared work folder every few rounds, so lineage stays
 short and a lost executor recomputes at most a few rounds.
 
@@ -17,8 +17,9 @@ Growth policies:
   chosen by the gain summed over those nodes (oblivious trees), with
   Bernoulli row sampling per round.
 
-Per round the training log loss is recorded; if a Newton step would raise
-it, the step is halved (up to a few times), so the loss never rises.
+Per round the training log loss is recorded, summed in the next round's first
+pass; if a Newton step raised it, the step is halved and at last left out, so
+the loss never rises.
 """
 
 from __future__ import annotations
@@ -32,19 +33,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktab.models.base import FittedLearner, Learner, register, save_json_state
-from sparktab.models.hist import Tree, bin_column, histograms, pad_bins, predict_trees, quantile_cuts
-from sparktab.models.moments import ensure_parallelism
+from sparktab.models.blocks import BlockRows, pack
+from sparktab.models.hist import Tree, predict_trees, quantile_cuts
 from sparktab.session import work_dir
 
-HESSIAN_FLOOR = 1e-16
-
 
 def _best_split(h: dict[str, np.ndarray], k: int, l2: float, min_child: float,
                 allowed: np.ndarray | None) -> tuple | None:
     """Best (gain, feature, bin, left G, left H, left C) of one node's histogram."""
-    g = np.stack([h[f"g{j}"] for j in range(k)])
-    hh = np.stack([h[f"h{j}"] for j in range(k)])
-    c = h["c"]
+    g, hh, c = h["g"], h["h"], h["c"]
     gt = g[:, 0, :].sum(axis=1)
     ht = hh[:, 0, :].sum(axis=1)
     ct = c[0].sum()
@@ -85,49 +82,13 @@ class _Boosting(Learner):
         allowed[rng.choice(d, m, replace=False)] = True
         return allowed
 
-    @staticmethod
-    def _stats(k: int) -> dict:
-        return {name: F.col(name) for name in ["c"] + [f"{x}{j}" for j in range(k) for x in "gh"]}
-
-    def _gradients(self, cur: DataFrame, bin_cols: list[str], k: int, r: int) -> DataFrame:
-        """Bins plus per-row weight, gradients and hessians of the softmax loss for round ``r``."""
-        m = [F.col(f"_m{j}") for j in range(k)]
-        mx = F.greatest(*m) if k > 1 else m[0]
-        rows = cur.withColumn("_mx", mx).withColumns(
-            {f"_e{j}": F.exp(F.col(f"_m{j}") - F.col("_mx")) for j in range(k)})
-        total = F.col("_e0")
-        for j in range(1, k):
-            total = total + F.col(f"_e{j}")
-        rows = rows.withColumn("_s", total).withColumns(
-            {f"_p{j}": F.col(f"_e{j}") / F.col("_s") for j in range(k)})
-        if self.subsample < 1.0:
-            u = F.pmod(F.xxhash64("row_id", F.lit(self.seed * 1000003 + r)), F.lit(1_000_000))
-            rows = rows.withColumn("_w", (u < F.lit(int(self.subsample * 1_000_000))).cast("double"))
-            rows = rows.where(F.col("_w") > 0)
-        else:
-            rows = rows.withColumn("_w", F.lit(1.0))
-        stats = {"c": F.col("_w")}
-        for j in range(k):
-            p = F.col(f"_p{j}")
-            stats[f"g{j}"] = F.col("_w") * (p - (F.col("label") == j).cast("double"))
-            stats[f"h{j}"] = F.col("_w") * F.greatest(p * (1 - p), F.lit(HESSIAN_FLOOR))
-        return rows.select("_bins", *[c.alias(n) for n, c in stats.items()])
-
-    @staticmethod
-    def _loss(cur: DataFrame, k: int) -> float:
-        m = F.array(*[F.col(f"_m{j}") for j in range(k)])
-        mx = F.array_max(m)
-        lse = mx + F.log(F.aggregate(m, F.lit(0.0), lambda acc, x: acc + F.exp(x - mx)))
-        mine = F.element_at(m, F.col("label").cast("int") + 1)
-        return cur.agg(F.avg(lse - mine)).first()[0]
-
     def _leaf_values(self, tree: Tree, totals: dict, k: int, shrink: float) -> None:
         for n in tree.leaves():
             g, h, _ = totals[n]
             tree.value[n] = [float(-self.rate * shrink * g[j] / (h[j] + self.l2)) for j in range(k)]
 
     # ---------------------------------------------------------------- growth
-    def _grow(self, rows: DataFrame, bin_cols: list[str], cuts: list, k: int, r: int) -> tuple[Tree, dict]:
+    def _grow(self, rows: BlockRows, bin_cols: list[str], cuts: list, k: int, r: int) -> tuple[Tree, dict]:
         raise NotImplementedError
 
     def _split_node(self, tree, totals, n, res, f, b, cuts, k):
@@ -145,44 +106,36 @@ class _Boosting(Learner):
         work_dir(spark)
         k = n_classes
         cuts = quantile_cuts(data, features, self.max_bins)
-        bin_cols = [f"_bin{i}" for i in range(len(features))]
         counts = {int(r[0]): r[1] for r in data.groupBy("label").count().collect()}
         n = sum(counts.values())
         base = [math.log(max(counts.get(j, 0), 1) / n) for j in range(k)]
-        cur = data.select("row_id", F.col("label").cast("int").alias("label"),
-                          F.array(*[bin_column(f, cuts[i]) for i, f in enumerate(features)]).alias("_bins"),
-                          *[F.lit(base[j]).alias(f"_m{j}") for j in range(k)])
-        cur = ensure_parallelism(cur).persist()
-        loss = self._loss(cur, k)
+        rows = pack(data, features, cuts, base, n)
         trees, history = [], []
-        for r in range(self.rounds):
-            rows = self._gradients(cur, bin_cols, k, r).persist()
-            tree, totals = self._grow(rows, bin_cols, cuts, k, r)
-            rows.unpersist()
-            routed = tree.route(cur)
+        before, tree, totals, loss = None, None, {}, math.inf
+        for r in range(self.rounds + 1):
+            now = rows.start_round(self.subsample, self.seed * 1000003 + r)
             shrink = 1.0
-            for _ in range(6):
+            while tree is not None and now > loss + 1e-12:  # the last step was too long: halve it, at last leave it out
+                shrink = shrink / 2 if shrink > 1 / 64 else 0.0
                 self._leaf_values(tree, totals, k, shrink)
-                upd = {}
-                for j in range(k):
-                    vals = F.lit([v[j] if v is not None else 0.0 for v in tree.value])
-                    upd[f"_m{j}"] = F.col(f"_m{j}") + F.element_at(vals, F.col("_node") + 1)
-                new = routed.withColumns(upd).drop("_node").persist()
-                new_loss = self._loss(new, k)
-                if new_loss <= loss + 1e-12:
+                rows.frame.unpersist()
+                rows = before.add_tree(tree)
+                now = rows.start_round(self.subsample, self.seed * 1000003 + r)
+                if not shrink:
                     break
-                new.unpersist()
-                shrink /= 2.0
-            cur.unpersist()
-            cur = new
-            if self.checkpoint_every and (r + 1) % self.checkpoint_every == 0:
-                checked = cur.checkpoint(eager=True)
-                cur.unpersist()
-                cur = checked.persist()
-            loss = new_loss
-            trees.append(tree.to_dict())
-            history.append({"iteration": r, "learn_loss": float(loss), "leaves": len(tree.leaves())})
-        cur.unpersist()
+            if tree is not None:
+                trees.append(tree.to_dict())
+                history.append({"iteration": r - 1, "learn_loss": min(now, loss), "leaves": len(tree.leaves())})
+                before.frame.unpersist()
+            loss = min(now, loss)
+            if r == self.rounds:
+                break
+            if self.checkpoint_every and r and r % self.checkpoint_every == 0:
+                rows.cut_lineage()
+            tree, totals = self._grow(rows, features, cuts, k, r)
+            self._leaf_values(tree, totals, k, 1.0)
+            before, rows = rows, rows.add_tree(tree)
+        rows.frame.unpersist()
         return BoostedFitted(trees, base, k, features, history)
 
 
@@ -197,13 +150,12 @@ class DepthwiseBoosting(_Boosting):
         allowed = self._columns_allowed(len(bin_cols), r)
         open_nodes = [0]
         for _level in range(self.depth):
-            hists = histograms(rows, tree, len(cuts), self._stats(k), open_nodes)
-            nb = max((h["c"].shape[1] for h in hists.values()), default=1)
+            hists = rows.histograms(tree, open_nodes)
             nxt = []
             for n in open_nodes:
                 if n not in hists:
                     continue
-                res = _best_split(pad_bins(hists[n], nb), k, self.l2, self.min_child, allowed)
+                res = _best_split(hists[n], k, self.l2, self.min_child, allowed)
                 if n == 0:
                     totals[0] = (res[4], res[5], res[6])
                 gain = res[0]
@@ -233,12 +185,11 @@ class LeafwiseBoosting(_Boosting):
         allowed = self._columns_allowed(len(bin_cols), r)
         to_scan = [0]
         while True:
-            hists = histograms(rows, tree, len(cuts), self._stats(k), to_scan)
-            nb = max((h["c"].shape[1] for h in hists.values()), default=1)
+            hists = rows.histograms(tree, to_scan)
             for n in to_scan:
                 if n not in hists:
                     continue
-                res = _best_split(pad_bins(hists[n], nb), k, self.l2, self.min_child, allowed)
+                res = _best_split(hists[n], k, self.l2, self.min_child, allowed)
                 if n == 0:
                     totals[0] = (res[4], res[5], res[6])
                 gain = res[0]
@@ -274,11 +225,10 @@ class SymmetricBoosting(_Boosting):
         allowed = self._columns_allowed(len(bin_cols), r)
         open_nodes = [0]
         for _level in range(self.depth):
-            hists = histograms(rows, tree, len(cuts), self._stats(k), open_nodes)
+            hists = rows.histograms(tree, open_nodes)
             if not hists:
                 break
-            nb = max(h["c"].shape[1] for h in hists.values())
-            results = {n: _best_split(pad_bins(hists[n], nb), k, self.l2, 0.0, allowed)
+            results = {n: _best_split(hists[n], k, self.l2, 0.0, allowed)
                        for n in open_nodes if n in hists}
             if 0 in results:
                 totals[0] = (results[0][4], results[0][5], results[0][6])

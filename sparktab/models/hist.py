@@ -1,15 +1,8 @@
-"""Histogram building blocks for tree learners on Spark.
-
-* Features are cut once into at most ``max_bins`` quantile bins
-  (``approxQuantile``, a single pass), and every row keeps its bin numbers.
-* A tree under construction is a small set of arrays on the driver.  Rows
-  find their node by walking those arrays, passed to the plan as literals,
-  so routing stays inside code generation and compiles once per depth.
-* A histogram pass explodes each row into one (feature, bin) entry per
-  feature (``posexplode`` of the bin array) and sums per-row statistics by (node, feature, bin) with an
-  ordinary grouped aggregate.  Spark pre-aggregates inside each task, so
-  what is shuffled and collected is bounded by nodes x features x bins,
-  never by the number of rows.
+"""Bins and trees shared by the tree learners.
+
+Features are cut once into at most ``max_bins`` quantile bins
+(``approxQuantile``, a single pass).  A tree under construction is a small
+set of arrays on the driver.
 """
 
 from __future__ import annotations
@@ -78,77 +71,11 @@ class Tree:
     def max_depth(self) -> int:
         return max(self.depth[n] for n in self.leaves())
 
-    def route(self, df: DataFrame, bins_col: str = "_bins", out: str = "_node") -> DataFrame:
-        """Add the leaf id each row reaches.
-
-        The walk is one ``aggregate`` over the tree levels whose accumulator
-        is the current node, so the expression size is fixed whatever the
-        depth (chained projections would be inlined into one expression that
-        grows exponentially with depth).  The tree enters the plan only as
-        array literals.
-        """
-        depth = self.max_depth()
-        if depth == 0:
-            return df.withColumn(out, F.lit(0))
-        feat = F.lit([max(f, 0) + 1 for f in self.feature])
-        thr = F.lit(list(self.bin))
-        left = F.lit([x + 1 for x in self.left])
-        right = F.lit([x + 1 for x in self.right])
-        bins = F.col(bins_col)
-
-        def step(node, _level):
-            child = F.when(F.element_at(bins, F.element_at(feat, node)) <= F.element_at(thr, node),
-                           F.element_at(left, node)).otherwise(F.element_at(right, node))
-            return F.when(F.element_at(left, node) <= 0, node).otherwise(child)
-
-        walk = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(1), step)
-        return df.withColumn(out, walk - 1)
-
     def to_dict(self) -> dict:
         return {"feature": self.feature, "threshold": self.threshold, "left": self.left,
                 "right": self.right, "value": self.value, "gain": self.gain}
 
 
-def histograms(rows: DataFrame, tree: Tree, n_features: int, stats: dict[str, Column],
-               nodes: list[int] | None = None, bins_col: str = "_bins") -> dict[int, dict[str, np.ndarray]]:
-    """Sum ``stats`` by (node, feature, bin) for rows in ``nodes`` (all when None).
-
-    ``bins_col`` holds each row's bin numbers as one integer array.  Returns,
-    per node, one array per statistic of shape (features, bins), where bins
-    is the largest bin number + 1.
-    """
-    tagged = tree.route(rows, bins_col)
-    if nodes is not None:
-        wanted = [0] * len(tree.feature)
-        for n in nodes:
-            wanted[n] = 1
-        tagged = tagged.where(F.element_at(F.lit(wanted), F.col("_node") + 1) == 1)
-    exploded = tagged.select("_node", *[c.alias(k) for k, c in stats.items()],
-                             F.posexplode(bins_col).alias("_f", "_b"))
-    agg = exploded.groupBy("_node", "_f", "_b").agg(*[F.sum(k).alias(k) for k in stats])
-    pdf = agg.toPandas()
-    if pdf.empty:
-        return {}
-    n_bins = int(pdf["_b"].max()) + 1
-    d = n_features
-    out: dict[int, dict[str, np.ndarray]] = {}
-    for n, part in pdf.groupby("_node"):
-        f = part["_f"].to_numpy(dtype=int)
-        b = part["_b"].to_numpy(dtype=int)
-        h = {}
-        for k in stats:
-            arr = np.zeros((d, n_bins))
-            arr[f, b] = part[k].to_numpy(dtype=float)
-            h[k] = arr
-        out[int(n)] = h
-    return out
-
-
-def pad_bins(h: dict[str, np.ndarray], n_bins: int) -> dict[str, np.ndarray]:
-    return {k: np.pad(v, ((0, 0), (0, n_bins - v.shape[1]))) if v.shape[1] < n_bins else v
-            for k, v in h.items()}
-
-
 def predict_trees(x: np.ndarray, trees: list[dict], k: int) -> np.ndarray:
     """Sum of leaf vectors of every tree for each row of ``x`` (NumPy, vectorised)."""
     total = np.zeros((x.shape[0], k))
