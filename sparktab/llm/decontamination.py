@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktab.llm.arrays import Words, chunks, split_words, text_bytes
-from sparktab.llm.storage import fresh_name, materialise
+from sparktab.llm.storage import fresh_name, keys_to_drop
 
 BLOCK_WORDS = 32  # documents are searched by passages of two neighbouring blocks
 _SPACE_PASSAGES = 256  # benchmark passages that share a latent space
@@ -300,5 +300,5 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     digest = F.sha2(F.col(text_col).cast("binary"), 256)
     texts = docs.select(digest.alias("text_digest"), F.col(text_col).alias("text"))
     name = fresh_name(docs, "text_digest")
-    leaks = materialise(find_leaks(texts, benchmark, id_col="text_digest", **settings).select(F.col("id").alias(name)).distinct(), "leaks")
+    leaks = keys_to_drop(find_leaks(texts, benchmark, id_col="text_digest", **settings).select(F.col("id").alias(name)).distinct(), "leaks")
     return docs.withColumn(name, digest).join(leaks, name, "left_anti").drop(name)

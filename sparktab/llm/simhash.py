@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sparktab.llm.arrays import whole_groups
 from sparktab.llm.components import connected_components
-from sparktab.llm.storage import fresh_name, materialise
+from sparktab.llm.storage import fresh_name, keys_to_drop, materialise
 
 SEED = 42
 _CHUNK = 1 << 16
@@ -187,8 +187,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
     found = materialise(near_duplicates(keyed.select(key, text_col), key, text_col, shingle_words, max_bits)
                         .groupBy("id", "component_id").agg(F.count("*").alias("copies")), "near-duplicate-rows")
-    kept = keyed.join(found.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_dropped")),
-                      F.col(key).eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = keys_to_drop(found.where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_dropped")), "dropped-rows")
+    kept = keyed.join(dropped, F.col(key).eqNullSafe(F.col("_dropped")), "left_anti")
     repeated = materialise(found.where((F.col("copies") > 1) & F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_repeated")), "repeated-rows")
     if not repeated.isEmpty():
         again = F.col(key).eqNullSafe(F.col("_repeated"))

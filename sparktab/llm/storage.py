@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparktab.operators.joins import broadcast_if_small
 from sparktab.session import scratch_path
 
 
@@ -25,6 +26,12 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def keys_to_drop(keys: DataFrame, name: str, most: int = 1_000_000) -> DataFrame:
+    """Write a narrow table of keys; up to ``most`` of them are broadcast, so that rows are dropped without a shuffle."""
+    keys = materialise(keys, name)
+    return broadcast_if_small(keys, keys.count(), most)
+
+
 def fresh_name(df: DataFrame, stem: str) -> str:
     """A column name that starts with ``stem`` and clashes with none of ``df``'s."""
     taken = {c.lower() for c in df.columns}
