@@ -26,7 +26,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def chunks(starts: np.ndarray, most_bytes: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def chunks(starts: np.ndarray, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges (from, to) that hold about ``most_bytes`` bytes each, one row at least."""
     row, rows = 0, len(starts) - 1
     while row < rows:

@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 
-MOST_WORDS = 1_000_000  # a worker forgets its words beyond this many, which bounds its memory
+MOST_WORDS = 250_000  # a worker forgets its words beyond this many, which bounds its memory
 
 
 def read_tokenizer(path: str) -> str:
