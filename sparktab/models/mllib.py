@@ -52,7 +52,12 @@ class LogisticLearner(Learner):
 
 
 class RandomForestLearner(Learner):
-    """Bagged classification trees (bootstrap rows, sqrt(d) features per split)."""
+    """Bagged classification trees (bootstrap rows, sqrt(d) features per split).
+
+    Bootstrap weights are drawn by partition, so rows are dealt by their id
+    into ``spark.sql.shuffle.partitions`` partitions and sorted there: the same
+    rows and seed give the same forest however the input was laid out.
+    """
 
     name = "Random Forest"
 
@@ -65,8 +70,10 @@ class RandomForestLearner(Learner):
         rf = RandomForestClassifier(numTrees=self.trees, maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
                                     minInstancesPerNode=self.min_leaf, maxBins=self.max_bins,
                                     featureSubsetStrategy=self.feature_subset, seed=self.seed,
-                                    labelCol="label", featuresCol="features")
-        return MLlibFitted(Pipeline(stages=[_assembler(features), rf]).fit(data))
+                                    maxMemoryInMB=1024, labelCol="label", featuresCol="features")
+        parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = data.repartition(parts, "row_id").sortWithinPartitions("row_id")
+        return MLlibFitted(Pipeline(stages=[_assembler(features), rf]).fit(dealt))
 
 
 class DecisionTreeLearner(Learner):

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparktab.operators.joins import lookup_side
+
 # Short feed column names and their descriptive replacements.
 FEED_RENAMES: dict[str, str] = {
     "Season": "League_Season",
@@ -81,7 +83,8 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -
 
     The medians come from one aggregate over all groups (exact ``median``,
     averaging the two middle values for an even count) joined back on the
-    group key; the medians table has one row per group.  A group with no
+    group key; the medians table has one row per group and is broadcast if
+    that is small, so a hot group is not shuffled.  A group with no
     value keeps NULL, and rows with a NULL group key keep their NULLs.  An
     empty ``by`` uses the global median.  Output columns become doubles.
     """
@@ -92,7 +95,7 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -
         return apply_fills(df, values)
     table = df.groupBy(*[F.col(k).alias(f"_g_{k}") for k in by]).agg(*meds)
     cond = [F.col(k) == F.col(f"_g_{k}") for k in by]
-    joined = df.join(table, cond, "left")
+    joined = df.join(lookup_side(table), cond, "left")
     out = joined.withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols})
     return out.select(*df.columns)

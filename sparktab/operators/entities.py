@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.operators.dedupe import normalised_result
+from sparktab.operators.joins import lookup_side
 
 DEFAULT_POINTS = (3, 1, 0)
 
@@ -52,12 +53,11 @@ def attach_entity_score(df: DataFrame, scores: DataFrame, home: str = "HomeTeam"
                         default: float = 0.0, prefix: str = "") -> DataFrame:
     """Look up a club score for both roles and add their signed difference.
 
-    ``scores`` holds one row per club (``team``, ``score``).  Its size is the
-    number of clubs, not the number of lines, so the planner can broadcast
-    it when the statistics show it is small (adaptive execution converts the
-    join at run time); otherwise both joins stay shuffle joins.
+    ``scores`` holds one row per club (``team``, ``score``).  It is computed
+    once for both roles and broadcast if it is small, so the lines of a club
+    that plays often are not shuffled to one task.
     """
-    s = scores.select(F.col("team"), F.col(score).alias("_s"))
+    s = lookup_side(scores.select(F.col("team"), F.col(score).alias("_s")))
     h = s.withColumnRenamed("team", "_home_team").withColumnRenamed("_s", "_hs")
     a = s.withColumnRenamed("team", "_away_team").withColumnRenamed("_s", "_as")
     out = (df.join(h, df[home] == h["_home_team"], "left")

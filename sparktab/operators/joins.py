@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktab.session import work_dir
+
 # Largest number of rows a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -20,3 +22,9 @@ def broadcast_if_small(df: DataFrame, known_rows: int | None = None,
     """
     n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """An aggregate to look values up in: computed once, and broadcast if it turns out small."""
+    work_dir(df.sparkSession)
+    return broadcast_if_small(df.checkpoint())

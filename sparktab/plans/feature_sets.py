@@ -3,7 +3,7 @@
 Six sets are written under one root, each partitioned by ``split`` and
 keyed by ``row_id``:
 
-* ``original``     - the feed's numeric match columns as delivered;
+* ``original``     - the numeric columns as delivered;
 * ``processed``    - the kick-off category one-hot encoded (first category
   dropped) and the numeric columns standardized, both learned on training
   lines;
@@ -14,8 +14,8 @@ keyed by ``row_id``:
 * ``discriminant`` - the linear discriminant components (only with more
   than two leagues).
 
-Lines missing a numeric feature are left out of the sets that need every
-feature (selection, components), as the fits are made on complete lines.
+Every line is in every set: missing numbers are filled with the medians of the
+training lines in all sets but ``original``.
 The jobs return one row per written set and split with its rows and
 columns, read back from the files.  ``export_feature_sets`` splits the
 feed by the prediction log; ``prepare_model_sets`` first builds the cleaned
@@ -26,55 +26,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparktab.functions.features import time_of_day
 from sparktab.operators import encoding as E
 from sparktab.operators import reduction as R
-from sparktab.operators import sampling as Sa
 from sparktab.operators import selection as S
+from sparktab.operators.cleaning import MedianImputer, assert_complete
 from sparktab.plans.common import predicted_ids, with_split
 from sparktab.plans.feature_table import build_feature_table
 from sparktab.plans.preparation import NUMERIC_FEATURES, PCA_VARIANCE, SELECTED_FEATURES
 from sparktab.session import scratch_path
-from sparktab.sources.tables import read_table, write_table
+from sparktab.sources.tables import read_table, store_and_read, write_table
 
 
-def build_feature_sets(lines: DataFrame, selected: int = SELECTED_FEATURES,
+def numeric_columns(df: DataFrame) -> list[str]:
+    """All columns of numbers but the line's id."""
+    return [f.name for f in df.schema if isinstance(f.dataType, T.NumericType) and f.name != "row_id"]
+
+
+def build_feature_sets(lines: DataFrame, features: list[str] = NUMERIC_FEATURES, selected: int = SELECTED_FEATURES,
                        share: float = PCA_VARIANCE) -> dict[str, DataFrame]:
-    """The six sets for ``lines`` carrying ``split`` (train / test), fitted on the train side."""
-    train = lines.where(F.col("split") == "train")
-    complete_train = train.dropna(subset=NUMERIC_FEATURES)
-    complete = lines.dropna(subset=NUMERIC_FEATURES)
+    """The six sets of ``features`` for ``lines`` carrying ``split`` (train / test), fitted on the train side."""
     keep = ["row_id", "split"]
-    sets: dict[str, DataFrame] = {"original": lines.select(*keep, *NUMERIC_FEATURES)}
+    sets: dict[str, DataFrame] = {"original": lines.select(*keep, *features)}
 
+    imputer = MedianImputer(features).fit(lines.where(F.col("split") == "train"))
+    lines = imputer.transform(lines).fillna(0.0, subset=features)  # a feature without any training value
     if "time_category" not in lines.columns:
         lines = lines.withColumn("time_category", time_of_day("Time"))
-        train = lines.where(F.col("split") == "train")
-    timed = lines
+    train = lines.where(F.col("split") == "train")
     onehot = E.OneHotEncoder("time_category").fit(train)
-    scaler = E.Standardizer(NUMERIC_FEATURES).fit(train)
-    sets["processed"] = timed.select(
+    scaler = E.Standardizer(features).fit(train)
+    sets["processed"] = lines.select(
         *keep, *[c.alias(n) for n, c in onehot.columns().items()],
-        *[scaler.column(c).alias(c) for c in NUMERIC_FEATURES])
+        *[scaler.column(c).alias(c) for c in features])
 
     codec = E.LabelCodec("Div").fit(train)
     sets["labels"] = lines.select(*keep, "Div", codec.encode().alias("label_index"))
 
-    table = S.anova_table(complete_train.where(F.col("Div").isNotNull()), NUMERIC_FEATURES, "Div")
-    top = [name for name, _, _ in S.top_k_features(table, NUMERIC_FEATURES, selected)]
-    sets["selected"] = complete.select(*keep, *[scaler.column(c).alias(c) for c in top])
+    table = S.anova_table(train, features, "Div")
+    top = [name for name, _, _ in S.top_k_features(table, features, selected)]
+    sets["selected"] = lines.select(*keep, *[scaler.column(c).alias(c) for c in top])
 
-    pca = R.PCAFit(NUMERIC_FEATURES).fit(complete_train)
+    pca = R.PCAFit(features).fit(train)
     m = pca.components_for(share)
-    sets["principal"] = complete.select(*keep, *[c.alias(n) for n, c in pca.projection(m).items()])
+    sets["principal"] = lines.select(*keep, *[c.alias(n) for n, c in pca.projection(m).items()])
 
-    labelled = complete_train.where(F.col("Div").isNotNull())
+    labelled = train.where(F.col("Div").isNotNull())
     k = labelled.select("Div").distinct().count()
     if k > 2:
-        vals, axes, lda_scaler = R.discriminant_axes(labelled, NUMERIC_FEATURES, "Div")
-        count = min(k - 1, len(NUMERIC_FEATURES), axes.shape[1])
-        z = [lda_scaler.column(c) for c in NUMERIC_FEATURES]
+        vals, axes, lda_scaler = R.discriminant_axes(labelled, features, "Div")
+        count = min(k - 1, len(features), axes.shape[1])
+        z = [lda_scaler.column(c) for c in features]
         comps = []
         for j in range(count):
             expr = None
@@ -82,7 +86,7 @@ def build_feature_sets(lines: DataFrame, selected: int = SELECTED_FEATURES,
                 term = zi * F.lit(float(axes[i, j]))
                 expr = term if expr is None else expr + term
             comps.append(expr.alias(f"LD{j + 1}"))
-        sets["discriminant"] = complete.select(*keep, *comps)
+        sets["discriminant"] = lines.select(*keep, *comps)
     return sets
 
 
@@ -112,11 +116,10 @@ def prepare_model_sets(spark: SparkSession, folder: str, root: str | None = None
     """Clean the feed, split it 70/30 by league (seeded), and export the six sets of the cleaned lines.
 
     The cleaned table is written once to the work folder, so the several
-    fits and the six writes read it instead of re-deriving it.
+    fits and the six writes read it instead of re-deriving it.  A missing cell
+    in it fails the job before any set is written.
     """
-    cleaned = build_feature_table(read_table(spark, folder, "match_rows"))
-    split = Sa.stratified_split(cleaned, "Div", "row_id", test_size, seed)
-    path = scratch_path(spark, "cleaned-split")
-    write_table(split, path)
-    lines = spark.read.parquet(path)
-    return write_feature_sets(spark, build_feature_sets(lines), root or scratch_path(spark, "model-sets"))
+    cleaned = build_feature_table(read_table(spark, folder, "match_rows"), test_size, seed)
+    lines = store_and_read(cleaned, scratch_path(spark, "cleaned-matches"))
+    assert_complete(lines)
+    return write_feature_sets(spark, build_feature_sets(lines, numeric_columns(lines)), root or scratch_path(spark, "model-sets"))

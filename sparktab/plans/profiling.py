@@ -10,7 +10,8 @@ from sparktab.operators import sampling as S
 from sparktab.operators.dedupe import current_lines
 from sparktab.plans.clubs import CURRENT_LINES_SQL
 from sparktab.plans.common import predicted_ids, training_lines, with_split
-from sparktab.sources.tables import read_table
+from sparktab.session import scratch_path
+from sparktab.sources.tables import read_table, store_and_read
 
 CLASS_DISTRIBUTION_SQL = f"""
 WITH cur AS ({CURRENT_LINES_SQL}), c AS (SELECT Div, count(*) AS matches FROM cur GROUP BY Div)
@@ -78,10 +79,14 @@ def split_audit(spark: SparkSession, folder: str) -> DataFrame:
     return P.split_audit(with_split(rows, predicted_ids(spark, folder)), "Div", "split")
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    """A reproducible 70/30 split of all lines that keeps each league's share."""
-    rows = read_table(spark, folder, "match_rows").select("row_id", "Div")
-    return S.stratified_split(rows, "Div", "row_id", 0.3, 42).select("row_id", "split")
+def stratified_split(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """A reproducible 70/30 split of all lines that keeps each league's share.
+
+    The lines are stored with their ``split`` at ``out_path`` (by default a
+    new table in the work folder), for later stages to read.
+    """
+    split = S.stratified_split(read_table(spark, folder, "match_rows"), "Div", "row_id", 0.3, 42)
+    return store_and_read(split, out_path or scratch_path(spark, "split-lines")).select("row_id", "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

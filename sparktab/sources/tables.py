@@ -141,3 +141,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer.option("header", True).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def store_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` and return what was stored, so later steps read it instead of computing it again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

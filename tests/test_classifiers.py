@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sparktab.models.base import Classifier
 from sparktab.models.boosting import DepthwiseBoosting, LeafwiseBoosting, SymmetricBoosting
 from sparktab.models.ensembles import AdaBoostLearner, ExtraTreesLearner
+from sparktab.models.mllib import RandomForestLearner
 from sparktab.models.ridge import RidgeLearner
 from sparktab.plans import classifiers as C
 from sparktab.session import scratch_path
@@ -129,3 +130,12 @@ def test_boosting_runs_and_loss_never_rises(spark, sf_small, learner):
     assert out.count() == test.count()
     bad = out.where(F.abs(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-6).count()
     assert bad == 0
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_input(spark):
+    # Made-up points in two classes.
+    points = spark.range(400).select(F.col("id").alias("row_id"), (F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 11).cast("double").alias("y"),
+                                     ((F.col("id") * 13 % 17) > 8).cast("double").alias("label"))
+    found = [{r.row_id: tuple(r.scores) for r in RandomForestLearner(trees=5, max_depth=4).fit(points.repartition(n), ["x", "y"], 2).scores(points, ["x", "y"]).collect()}
+             for n in (1, 5)]
+    assert found[0] == found[1] and len(found[0]) == 400

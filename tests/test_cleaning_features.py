@@ -85,3 +85,8 @@ def test_assert_complete_raises(spark):
 def test_rename_ignores_absent(spark):
     df = spark.createDataFrame([(1, "x")], "row_id long, Div string")
     assert C.rename_columns(df).columns == ["row_id", "League_Division"]
+
+
+def test_incomplete_table_fails_the_job(spark, sf_small):
+    with pytest.raises(C.IncompleteTableError, match="Date"):
+        cleaning.require_complete(spark, sf_small)

@@ -16,6 +16,7 @@ def test_export_round_trip(spark, sf_small):
     test_n = rows.join(predicted_ids(spark, sf_small), "row_id", "left_semi").count()
     orig = report[report["feature_set"] == "original"].set_index("split")["rows"]
     assert orig["test"] == test_n and orig["train"] == rows.count() - test_n
+    assert (report.groupby("feature_set")["rows"].sum() == rows.count()).all()  # no set loses a line
     selected = spark.read.parquet(f"{root}/selected")
     assert len(selected.columns) == 2 + 10
     # Standardized columns have mean 0 on the training side.
@@ -26,6 +27,7 @@ def test_export_round_trip(spark, sf_small):
 def test_prepare_model_sets_splits_cleaned_lines(spark, odd_dir):
     report = feature_sets.prepare_model_sets(spark, odd_dir).toPandas()
     assert {"original", "processed", "labels", "selected", "principal"} <= set(report["feature_set"])
+    assert (report.loc[report["feature_set"] == "original", "columns"] > 30).all()  # derived columns too
     labels = report[report["feature_set"] == "labels"].set_index("split")["rows"]
     total = labels.sum()
     assert labels["test"] == -(-3 * total // 10)

@@ -1,8 +1,9 @@
-"""The cleaned feature table: complete, one row per readable line, derived columns present."""
+"""The cleaned feature table: complete, one row per readable match, derived columns present, nothing learned from test lines."""
 
 from pyspark.sql import functions as F
 
 from sparktab.functions import dates as D
+from sparktab.operators.dedupe import current_lines
 from sparktab.plans import feature_table
 
 
@@ -11,10 +12,23 @@ def test_feature_table_is_complete(spark, odd_dir):
     assert 50 <= len(out.columns) <= 60
     nulls = out.select(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in out.columns]).first()
     assert all(v == 0 for v in nulls)
-    rows = spark.read.parquet(f"{odd_dir}/match_rows.parquet")
+    rows = current_lines(spark.read.parquet(f"{odd_dir}/match_rows.parquet"))
     md = F.coalesce(D.parse_match_date("Date"), D.parse_day_first_lenient("Date"))
     readable = rows.where(md.isNotNull()).count()
     assert out.count() == readable == out.select("row_id").distinct().count()
     for c in ["time_category", "match_year", "total_goals", "home_share_shots", "season_start_year",
               "home_strength", "away_strength", "strength_difference"]:
         assert c in out.columns
+
+
+def test_test_lines_do_not_change_training_features(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/match_rows.parquet")
+    before = feature_table.build_feature_table(rows)
+    test_ids = before.where("split = 'test'").select(F.col("row_id").alias("_id"))
+    changed = rows.join(test_ids, rows["row_id"] == F.col("_id"), "left").select(
+        *[F.when(F.col("_id").isNotNull(), F.lit(v)).otherwise(F.col(c)).alias(c) if (v := {"HS": 99, "AC": 77, "FTR": "A"}.get(c)) else c
+          for c in rows.columns])
+    after = feature_table.build_feature_table(changed)
+    train, again = (t.where("split = 'train'") for t in (before, after))
+    assert train.count() == again.count() > 0 and train.exceptAll(again).isEmpty()
+    assert not before.exceptAll(after).isEmpty()

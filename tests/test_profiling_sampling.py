@@ -50,6 +50,14 @@ def _split_props(spark, df, out):
     assert all(got.get(c, 0) == q for c, q in quotas.items())
 
 
+def test_stratified_split_is_stored_with_the_lines(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "lines")
+    out = profiling.stratified_split(spark, odd_dir, path)
+    stored = spark.read.parquet(path)
+    assert {"Div", "HomeTeam", "split"} <= set(stored.columns)
+    assert stored.select("row_id", "split").exceptAll(out).isEmpty() and stored.count() == out.count()
+
+
 def test_stratified_split_properties_and_partitioning(spark, odd_dir):
     out = profiling.stratified_split(spark, odd_dir)
     from sparktab.sources.tables import read_table
