@@ -2,7 +2,7 @@
 
 The data never leaves the executors: one aggregate gives means and
 population deviations, a second gives the sums of products of the
-standardized, centred values (d(d+1)/2 sums for d features), and the
+standardized, centred values, summed by NumPy in each task, and the
 discriminant scatter uses per-class sums the same way.  Only d x d
 matrices reach the driver, where NumPy takes their eigen-decomposition.
 Projections are column expressions (a weighted sum per component).
@@ -10,31 +10,38 @@ Projections are column expressions (a weighted sum per component).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.operators.encoding import Standardizer
 
 
-def _cross_products(df: DataFrame, cols: Sequence[str], by: str | None = None) -> list:
+def _moments(df: DataFrame, cols: Sequence[str], by: str | None = None) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Rows, sums and cross products of the columns, for each value of ``by``.
+
+    Tasks sum their rows with NumPy, so a step's cost and the driver's share
+    depend on classes and columns alone; a null counts as zero.
+    """
     d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}")
-             for i in range(d) for j in range(i, d)]
-    g = df.groupBy(by) if by else df.groupBy()
-    return g.agg(*aggs).collect()
 
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, own in batch.groupby("_by"):
+                x = np.nan_to_num(own[list(cols)].to_numpy(dtype=float))
+                sums[name] = sums.get(name, 0) + np.concatenate(([len(x)], x.sum(axis=0), (x.T @ x).ravel()))
+        for name, values in sums.items():
+            yield pd.DataFrame({"_by": name, "slot": np.arange(len(values)), "value": values})
 
-def _matrix(row, d: int, prefix: str = "p") -> np.ndarray:
-    m = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            m[i, j] = m[j, i] = row[f"{prefix}{i}_{j}"] or 0.0
-    return m
+    keyed = df.select((F.col(by).cast("string") if by else F.lit("")).alias("_by"), *cols)
+    found: dict[str, np.ndarray] = {}
+    for name, slot, value in keyed.mapInPandas(partial, "_by string, slot int, value double").groupBy("_by", "slot").sum("value").collect():
+        found.setdefault(name, np.zeros(1 + d + d * d))[slot] = value
+    return [(int(v[0]), v[1:d + 1], v[d + 1:].reshape(d, d)) for _, v in sorted(found.items())]
 
 
 class PCAFit:
@@ -50,10 +57,9 @@ class PCAFit:
         self.scaler.fit(train)
         z = train.select(*[self.scaler.column(c).alias(f"z{i}") for i, c in enumerate(self.cols)])
         zc = [f"z{i}" for i in range(len(self.cols))]
-        row = _cross_products(z, zc)[0]
-        n, d = row["_n"], len(self.cols)
-        s = np.array([row[f"s{i}"] or 0.0 for i in range(d)])
-        cov = (_matrix(row, d) - np.outer(s, s) / n) / (n - 1)
+        d = len(self.cols)
+        n, s, products = next(iter(_moments(z, zc)), (0, np.zeros(d), np.zeros((d, d))))
+        cov = (products - np.outer(s, s) / max(n, 1)) / max(n - 1, 1)
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]
         vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
@@ -107,15 +113,14 @@ def discriminant_axes(df: DataFrame, cols: Sequence[str], label: str,
     z = df.where(F.col(label).isNotNull()).select(
         label, *[scaler.column(c).alias(f"z{i}") for i, c in enumerate(cols)])
     zc = [f"z{i}" for i in range(d)]
-    rows = _cross_products(z, zc, by=label)
-    n = sum(r["_n"] for r in rows)
+    classes = _moments(z, zc, by=label)
+    n = sum(count for count, _, _ in classes)
     total = np.zeros(d)
     sw = np.zeros((d, d))
     means = []
-    for r in rows:
-        s = np.array([r[f"s{i}"] or 0.0 for i in range(d)])
-        sw += _matrix(r, d) - np.outer(s, s) / r["_n"]
-        means.append((r["_n"], s / r["_n"]))
+    for count, s, products in classes:
+        sw += products - np.outer(s, s) / count
+        means.append((count, s / count))
         total += s
     grand = total / n
     sb = np.zeros((d, d))
