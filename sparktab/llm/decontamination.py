@@ -5,13 +5,12 @@ weights from all documents.  A randomised SVD of each block of passages, every
 block in a task of its own, gives a latent space in which only what documents
 share with the benchmark's wording is left.  Document passages with a high
 cosine to an item's there are checked word by word: how much of the item, and
-of its answer, stands there in order.
+of its answer where one is given, stands there in order.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,7 +63,7 @@ class Items:
     passages: list[np.ndarray]
     item: np.ndarray  # the item of each passage
     lengths: np.ndarray  # words of each item
-    answers: list[np.ndarray]  # of each item
+    answers: list[np.ndarray]  # of each item; empty where none is given
 
 
 @dataclass(frozen=True)
@@ -77,14 +76,8 @@ class LatentSpace:
     targets: np.ndarray  # the passages' own directions, one column each
 
 
-def closing_sentence(text: str) -> str:
-    """The last sentence with a word in it, which stands for an item's answer where none is given."""
-    sentences = [s for s in re.split(r"(?<=[.!?])\s+", text) if re.search(r"\w", s)]
-    return sentences[-1] if sentences else text
-
-
 def read_items(texts: list[str], answers: list[str | None]) -> tuple[Vocabulary, Items]:
-    data, starts = text_bytes(pa.array(texts + [a or closing_sentence(t) for t, a in zip(texts, answers)], pa.string()))
+    data, starts = text_bytes(pa.array(texts + [a or "" for a in answers], pa.string()))
     words = split_words(data, starts)
     keys, numbers = np.unique(word_keys(words), return_inverse=True)
     rows = [numbers[a:b] for a, b in zip(words.rows[:-1], words.rows[1:])]
@@ -236,10 +229,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``share`` is the part of the item's words that stand in a document in the
     item's order (an item of more than 64 words is looked for in parts), and
-    ``answer_share`` the same for its answer: ``answer_col``, else the item's
-    closing sentence.  A-Z are compared without case.  Documents are read
-    twice for each ``round_bytes`` of benchmark text, which bounds what is
-    broadcast.  Null or wordless texts and items match nothing; repeated rows
+    ``answer_share`` the same for its answer in ``answer_col``.  An item
+    without an answer has a null there, and ``share`` alone decides.  A-Z are
+    compared without case.  Documents are read twice for each ``round_bytes``
+    of benchmark text, which bounds what is broadcast.  Null or wordless texts and items match nothing; repeated rows
     are reported once, and rows without an id together.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text is not null")
@@ -256,7 +249,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             names = docs.sparkSession.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)], T.StructType([T.StructField("item", T.LongType()), item_type]))
             found = found.union(_search(texts, rows, rank, most_common, least_cosine).join(F.broadcast(names), "item")
                                 .select("id", "item_id", "share", "answer_share"))
-    return found.where((F.col("share") >= least_share) & (F.col("answer_share") >= least_answer)).distinct()
+    return found.where((F.col("share") >= least_share) & (F.col("answer_share").isNull() | (F.col("answer_share") >= least_answer))).distinct()
 
 
 def _search(texts: DataFrame, rows: list, rank: int, most_common: float, least_cosine: float) -> DataFrame:
@@ -279,10 +272,11 @@ def _search(texts: DataFrame, rows: list, rank: int, most_common: float, least_c
                         masks[k], answers[item] = places(items.passages[k]), places(items.answers[item])
                     answer = len(items.answers[item])
                     out.append((first + int(blocks.row[block]), item, k, max(common_length(masks[k], size, s) for s in blocks.spans(block, size)),
-                                int(items.lengths[item]), max(common_length(answers[item], answer, s) for s in blocks.spans(block, answer)) / answer))
+                                int(items.lengths[item]),
+                                max(common_length(answers[item], answer, s) for s in blocks.spans(block, answer)) / answer if answer else None))
                 if out:
-                    at, *columns = zip(*out)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, columns)],
+                    at, *columns, shares = zip(*out)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, columns), pa.array(shares, pa.float64())],
                                                      names=["id", "item", "passage", "common", "item_words", "answer_share"])
 
     schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("item long, passage long, common long, item_words long, answer_share double").fields])

@@ -73,6 +73,17 @@ def test_answers_must_stand_in_the_text(spark, corpus):
     assert [(r["id"], r["item_id"]) for r in found] == [(2, 7)]
 
 
+def test_copies_without_their_end_are_found(spark, corpus):
+    text, items, _ = corpus
+    whole = [*items[:6], f"{items[6]} Yes."]  # made-up items; the last ends in a sentence of one word
+    cut = [" ".join(i.split()[:-(len(i.split()) // 5)]) for i in whole[:6]] + [items[6]]
+    docs = spark.createDataFrame([(i, f"{text(70)} {c} {text(50)}") for i, c in enumerate(cut)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, t, a) for i, t in enumerate(whole) for a in [None if i % 2 else "?"]], "item_id long, text string, answer string")
+    for settings in ({}, {"answer_col": "answer"}):
+        found = decontamination.find_leaks(docs, benchmark, **settings).collect()
+        assert {(r["id"], r["item_id"], r["answer_share"]) for r in found} == {(i, i, None) for i in range(len(whole))}
+
+
 def test_odd_rows(spark, corpus):
     _, items, docs = corpus
     rows = [(1, None, 0), (2, "", 0), (3, "?!", 0), (None, items[2], 0), (4, items[2], 0), (4, items[2], 0), (4, docs[0], 0), (5, docs[1] + " word" * 90000, 0)]
