@@ -28,6 +28,36 @@ def test_neighbours_are_the_most_similar_documents():
     assert all(len({d % 4 for d, _, _, s, _ in pieces if s == k}) == 1 for k in range(4))
 
 
+def test_term_weights_are_those_of_all_documents():
+    rng = np.random.default_rng(7)
+    ids, starts = rng.integers(0, 90, 4000), np.arange(0, 4001, 50)
+    statistics = packing.Statistics.of(ids, starts)
+    whole, part = packing.LexicalIndex(ids, starts, statistics), packing.LexicalIndex(ids[:1000], starts[:21], statistics)
+    assert np.allclose(whole.scores(3)[:20], part.scores(3))
+
+
+def test_any_number_of_vectors_can_be_ordered():
+    rng = np.random.default_rng(9)
+    for count in range(12):
+        vectors = rng.standard_normal((count, 64), np.float32)
+        leaf, along = packing.SimilarOrder.learn(vectors, 3).find(vectors)
+        assert len(leaf) == len(along) == count and all(8 <= x < 16 for x in leaf)
+
+
+def test_similar_documents_stored_apart_share_windows(spark):
+    # Made-up documents on 32 topics, 16 on each; any 128 in a row hold only 4 on the same one.
+    rng = np.random.default_rng(8)
+    words = np.array(["".join(rng.choice(list("abcdefghiklmnoprstu"), 5)) for _ in range(32 * 30)]).reshape(32, 30)
+    rows = [(i, " ".join(rng.choice(words[i % 32], 40))) for i in range(512)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    topics = {}
+    for r in packing.pack(docs, tokenizer_path=PATH, window=1024, shard_docs=128).collect():
+        topics.setdefault(r["sequence_id"], []).append((r["id"] % 32, r["length"]))
+    same = sum(max(sum(n for t, n in own if t == k) for k, _ in own) for own in topics.values())
+    # One shard of all documents reaches 0.78 here, and shards in stored order 0.33.
+    assert same > 0.6 * sum(n for own in topics.values() for _, n in own)
+
+
 def test_every_id_is_in_one_piece(spark):
     rng = np.random.default_rng(6)
     rows = [(i, " ".join(rng.choice(["alpha", "beta", "gammaray", "delta!"], rng.integers(0, 400))), 0) for i in range(150)]
