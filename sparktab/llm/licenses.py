@@ -3,7 +3,8 @@
 Streaming a text's words through the automaton gives, at every word, the
 longest run of words ending there that stands in some licence text.  Long
 matches that keep a template's order are chained into the span of it that the
-text covers; short licence names are found by the same pass.
+text covers, and where several templates claim the same words, the one that
+covers most has them; short licence names are found by the same pass.
 """
 
 from __future__ import annotations
@@ -85,12 +86,19 @@ class Scanner:
         split = [WORD.findall(t.encode().lower()) for _, t in self.texts]
         self.codes = {w: i for i, w in enumerate(sorted({w for ws in split for w in ws}))}
         self.lengths = [len(ws) for ws in split]
+        self.required = [self._in_braces(t) for _, t in self.texts]
         self.automaton = SuffixAutomaton([[self.codes[w] for w in ws] for ws in split])
         self.least_words, self.least_share, self.most_gap = least_words, least_share, most_gap
         self.shortest = min([*self.lengths[:self.names], least_words])
         padded = [np.frombuffer(w[:8].ljust(8, b"\0"), "<u8")[0] for w in self.codes]
         self.keys = np.unique(self._key(np.array(padded, np.uint64), np.array([len(w) for w in self.codes], np.uint64)))
 
+    @staticmethod
+    def _in_braces(text: str) -> set[int]:
+        """Places of the words in braces, which a span of the text must hold."""
+        counts = [len(WORD.findall(part.encode())) for part in re.split("[{}]", text)]
+        return {sum(counts[:i]) + k for i in range(1, len(counts), 2) for k in range(counts[i])}
+
     @staticmethod
     def _key(first_bytes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return first_bytes * np.uint64(0x9E3779B97F4A7C15) + lengths
@@ -145,8 +153,11 @@ class Scanner:
         return found
 
     def _spans(self, matches: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of matches in a template's order, each no more than ``most_gap`` words after the one before."""
-        spans = []
+        """Chains of matches in a template's order, each no more than ``most_gap`` words after the one before.
+
+        A word of the text counts for one chain only, the longest or else the one that covers most of its template.
+        """
+        found = []
         for number in sorted({m[0] for m in matches}):
             chain: list[tuple[int, int, int]] = []
             for _, at, place, length in [*sorted(m for m in matches if m[0] == number), (number, float("inf"), 0, 0)]:
@@ -156,12 +167,17 @@ class Scanner:
                         chain.append((at, place, length))
                         continue
                     share = sum(c[2] for c in chain) / self.lengths[number]
-                    if share >= self.least_share:
-                        spans.append((self.texts[number][0], chain[0][0], last_at + last_length - 1, min(1.0, share)))
+                    if share >= self.least_share and self.required[number] <= {p + k for _, p, n in chain for k in range(n)}:
+                        found.append((share, number, {a + k for a, _, n in chain for k in range(n)}))
                     if at < last_at + last_length and length <= last_length:
                         continue  # an overlapping place of the same words
                 chain = [(at, place, length)]
-        return spans
+        spans, taken = [], set()
+        for share, number, words in sorted(found, key=lambda f: (-len(f[2]), -f[0], f[1])):
+            if len(words - taken) >= self.least_share * self.lengths[number]:
+                taken |= words
+                spans.append((self.texts[number][0], min(words), max(words), min(1.0, share)))
+        return sorted(spans, key=lambda s: s[1:3])
 
 
 def scan(docs: DataFrame, text_col: str = "text", names: list[tuple[str, str]] = NAMES, notices: list[tuple[str, str]] = NOTICES,
@@ -172,7 +188,8 @@ def scan(docs: DataFrame, text_col: str = "text", names: list[tuple[str, str]] =
     words stand together; ``spans`` lists covered parts of notices (label,
     first_word, last_word, share of the notice).  Words are runs of ASCII
     letters, digits and characters beyond ASCII, A-Z lower-cased; a null text
-    has none.  Matches of ``least_words`` words or more are chained.
+    has none.  Matches of ``least_words`` words or more are chained.  A notice
+    is found only with those of its words that stand in braces.
     """
     made = ("n_words", "names", "spans")
     kept = [c for c in docs.columns if c not in (*made, text_col)]

@@ -41,6 +41,25 @@ def test_names_and_notices(spark):
         assert (r["n_words"], sorted(map(tuple, r["names"]))) == brute(texts[r["doc_id"]])
 
 
+def test_similar_notices_are_told_apart():
+    work = "This work is licensed under the Creative Commons"
+    expected = {
+        f"{work} Attribution 4.0 International License": ["cc-by"], f"{work} Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        f"{work} Attribution-Share Alike 3.0 Unported License": ["cc-by-sa"], f"{work} Attribution-NonCommercial-NoDerivs 3.0 Unported License": ["cc-by-nc-nd"],
+        f"{work.replace('the', 'a')} Attribution-NonCommercial 4.0 International License": ["cc-by-nc"], f"{work} License": [],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa"], "Licensed under CC BY 4.0": ["cc-by"], "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["lgpl"],
+        "This work is licensed under the GNU General Public License, version 3": ["gpl"], "Licensed under CC0 1.0": ["cc0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
+        "Licensed under CC BY 4.0. Released under the MIT License.": ["cc-by", "mit"]}
+    expected |= {text: [label] for label, text in licenses.NOTICES}
+    scanner = licenses.Scanner(licenses.NAMES, licenses.NOTICES, 4, 0.6, 12)
+    for text, labels in expected.items():
+        data = np.frombuffer(text.encode(), np.uint8)
+        (_, _, spans), = scanner.scan_rows(data, np.array([0, len(data)]))
+        assert [s[0] for s in spans] == labels, text
+
+
 def test_covered_spans(spark):
     notice = dict(licenses.NOTICES[1:2])["mit"]
     broken = notice.replace("free of charge, ", "").replace("merge,", "combine")  # made-up edits
