@@ -10,6 +10,7 @@ Everything is DataFrame operations.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from sparktab.llm.storage import materialise
 
 # Addresses that a page names as its canonical form or redirects to.
 CANONICAL_LINK = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
+BASE_ADDRESS = r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
 REDIRECT = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)"""
+_ORIGIN = r"^[^:/?#]+://[^/?#]*"  # scheme and host of an address
 
 
 def _after_scheme(url: Column) -> Column:
@@ -38,6 +41,40 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(F.coalesce(url, F.lit(""))), r"^[^/?#]*([^?#]*)", 1)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used; plans stay small."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_dots(path: Column) -> Column:
+    """A path whose ``.`` and ``..`` segments are followed."""
+    def follow(done: Column, part: Column) -> Column:
+        above = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))  # the first is what stands before the first slash
+        return F.when(part == "..", above).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), follow), "/")).otherwise(path)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The full address of a link that may be relative to ``base``."""
+    return _once(base, lambda b: _once(target, lambda t: _once(_joined(b, t), _tidy)))
+
+
+def _joined(base: Column, target: Column) -> Column:
+    folder = F.regexp_extract(path_of(base), "^(?s:.*)/", 0)
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, "^[^:/?#]+:", 0), target))
+            .when(target.startswith("/"), F.concat(F.regexp_extract(base, _ORIGIN, 0), target))
+            .when(target.rlike("^([?#]|$)"), F.concat(F.regexp_extract(base, "^[^?#]*", 0), target))
+            .otherwise(F.concat(F.regexp_extract(base, _ORIGIN, 0), F.when(folder == "", "/").otherwise(folder), target)))
+
+
+def _tidy(full: Column) -> Column:
+    start = F.regexp_extract(full, _ORIGIN, 0)
+    return F.when(start == "", full).otherwise(F.concat(start, _once(path_of(full), _without_dots), F.regexp_extract(full, r"(?s)[?#].*", 0)))
+
+
 def alias_key(url: Column) -> Column:
     """What addresses of the same page share; null without a host."""
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
@@ -67,14 +104,19 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url",
     that a rule fits gets the rule's verdict.  Any other page is blocked if
     a rule blocks one of its aliases and none explicitly allows one; without
     any decision, or without an address, it is allowed.  ``links`` adds known
-    redirects as columns ``source`` and ``target``.
+    redirects as columns ``source`` and ``target``.  Relative targets are
+    resolved as browsers do.
     """
     url = F.col(url_col)
     made = ("host", "path", "rule", "verdict")
     kept = [F.col(c) for c in pages.columns if c not in made]
-    declared = [pages.select(alias_key(url).alias("a"), alias_key(target).alias("b"), target.alias("url"))
-                for target in (F.regexp_extract(html_col, CANONICAL_LINK, 1), F.regexp_extract(html_col, REDIRECT, 1))]
+    targets = F.concat(*[F.regexp_extract_all(html_col, F.lit(pattern), F.lit(1)) for pattern in (CANONICAL_LINK, REDIRECT)])
+    base = resolved(url, F.regexp_extract(html_col, BASE_ADDRESS, 1))
+    found = (pages.select(url.alias("source"), base.alias("base"), F.explode(targets).alias("target"))
+             .select("source", resolved(F.col("base"), F.col("target")).alias("url")))
+    declared = [found.select(alias_key(F.col("source")).alias("a"), alias_key(F.col("url")).alias("b"), "url")]
     if links is not None:
+        links = links.select("source", resolved(F.col("source"), F.col("target")).alias("target"))
         declared.append(links.select(alias_key(F.col("source")).alias("a"), alias_key(F.col("target")).alias("b"), F.col("target").alias("url")))
         declared.append(links.select(alias_key(F.col("source")).alias("a"), alias_key(F.col("target")).alias("b"), F.col("source").alias("url")))
     known = declared[0]

@@ -20,6 +20,26 @@ def test_verdicts(spark):
         8: ("bad.org", "", None, "allow"), 9: ("e.com", "/1", None, "allow"), 10: ("e.com", "/1/", None, "allow")}
 
 
+def test_relative_targets(spark):
+    base = "http://a.com/x/y/p.html?q=1#f"
+    expected = {"/new": "http://a.com/new", "//b.com/n": "http://b.com/n", "n": "http://a.com/x/y/n", "../n?a=/../b": "http://a.com/x/n?a=/../b",
+                "../../../n/./m": "http://a.com/n/m", "..": "http://a.com/x/", "?r=2": "http://a.com/x/y/p.html?r=2", "": "http://a.com/x/y/p.html",
+                "https://c.com/1/../2": "https://c.com/2", "mailto:x": "mailto:x"}
+    rows = spark.createDataFrame([(base, t) for t in expected] + [("http://a.com", "n")], "base string, target string")
+    found = rows.select("target", url_filter.resolved(rows["base"], rows["target"])).collect()
+    assert [tuple(r) for r in found] == [*expected.items(), ("n", "http://a.com/n")]
+
+
+def test_decisions_reach_relative_and_later_links(spark):
+    # Made-up pages of a host where only /zz is blocked.
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [(1, "http://a.com/1", link.format("/new")), (2, "http://a.com/new", refresh.format("//c.net/zz")),
+             (3, "http://d.com/x/1", link.format("http://ok.com/1") + link.format("http://c.net/zz")),
+             (4, "http://e.com/1", '<base href="http://c.net/">' + link.format("zz")), (5, "http://f.com/1", link.format("zz"))]
+    found = url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_given_links_clashing_names_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.com/1", None, "old")], "page_id long, url string, html string, verdict string")
     links = spark.createDataFrame([("http://a.com/1", "http://c.net/z1"), (None, "x")], "source string, target string")
