@@ -7,7 +7,20 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import decontamination, language_id, licenses, nearest, packing, simhash, toxicity, url_filter, warc
+from sparktab.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    manifest,
+    mixing,
+    nearest,
+    packing,
+    ranked_search,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 from sparktab.llm.storage import read_documents
 from sparktab.session import scratch_path
 
@@ -85,3 +98,29 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_max("names.first_word").alias("last_word"), _joined(F.col("names.label")).alias("base_labels"),
                         _joined(F.concat("names.label", "spans.label")).alias("labels"),
                         F.coalesce(F.array_max("spans.share"), F.when(F.size("names") > 0, F.lit(0.5)), F.lit(0.0)).alias("score"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item's words best."""
+    found = ranked_search.rank_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars"]
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents by source, checked against a copy in which a fifth of the texts lost its capitals."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    leaves = read_documents(spark, folder).select(
+        F.col("doc_id").alias("id"), F.col("source").alias("group"), manifest.leaf_hash([*MANIFEST_COLUMNS, "text"]).alias("leaf"),
+        manifest.leaf_hash([*MANIFEST_COLUMNS, changed]).alias("found"))
+    return manifest.verify(manifest.build(leaves)).withColumnsRenamed({"id": "doc_id", "group_root": "subroot"})
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    mixed = mixing.mix(read_documents(spark, folder), weights=(5, 2, 1), share=1.5)
+    taken = F.aggregate("draws.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
