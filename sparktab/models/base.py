@@ -1,23 +1,125 @@
-"""Shared model plumbing: labels, feature vectors, persistence and predictions.
-
-A fitted classifier is three small pieces of state - the featurizer, the
-sorted class list and the learner - saved side by side under one folder.
-The learner is either an MLlib ``PipelineModel`` (saved with MLlib's
-writer) or one of this package's own learners, whose parameters are a JSON
-document written as a one-row table so it lands on the same storage (local,
-HDFS or an object store) as everything else.
+"""Classifiers: ten families with their settings, fitting many at once, scoring, and storing.
+
+A fitted classifier is a set of arrays.  It is stored as a table of them, so it
+lands on the same storage (local, HDFS or an object store) as everything else.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from sparktab.models.features import MatchFeaturizer
+from pyspark.sql import types as T
+
+from sparktab.models import boosting, linear, trees
+from sparktab.models.boosting import Boosting, Stumps
+from sparktab.models.features import FEATURES, match_features
+from sparktab.models.linear import Logistic, Margin, Ridge
+from sparktab.models.matrix import NO_FOLD, Block, Matrix, bins_of, pack
+from sparktab.models.trees import Forest, Trees
+
+Settings = Boosting | Stumps | Forest | Ridge | Logistic | Margin
+
+FAMILIES: dict[str, Settings] = {
+    "Logistic Regression": Logistic(),
+    "Random Forest": Forest(),
+    "XGBoost": Boosting("depthwise"),
+    "LightGBM": Boosting("leafwise", rate=0.1, depth=-1, min_child=20),
+    "Ridge Classifier": Ridge(),
+    "SGD Classifier": Margin(),
+    "Extra Trees": Forest(bagged=False, random_cuts=True),
+    "CatBoost": Boosting("symmetric", rate=0.1, l2=3.0, subsample=0.8),
+    "Decision Tree": Forest(trees=1, max_features="all", bagged=False),
+    "AdaBoost": Stumps(),
+}
+
+_PIECE = 1 << 20  # numbers of an array that are stored in one row
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted classifier of rows of features; ``link`` turns its sums into scores.
+
+    ``arrays`` holds either trees and the edges of their bins, or weights.
+    """
+
+    settings: Settings
+    link: str  # softmax, mean, votes or margin
+    arrays: dict[str, np.ndarray]
+
+    @property
+    def has_probabilities(self) -> bool:
+        return self.link != "margin"
+
+    def trees(self) -> Trees:
+        return Trees(*(self.arrays[n] for n in ("feature", "cut", "child", "gain", "roots", "values")))
+
+    def edges(self) -> list[np.ndarray]:
+        return np.split(self.arrays["edges"], self.arrays["edge_ends"][:-1])
+
+    def scores(self, x: np.ndarray, bins: np.ndarray | None = None) -> np.ndarray:
+        """Probabilities of each class, or margins where the model has none."""
+        if "weights" in self.arrays:
+            scale = linear.Scale(self.arrays["mean"], self.arrays["deviation"])
+            total = scale(x) @ self.arrays["weights"] + self.arrays["intercept"]
+        else:
+            total = self.trees().total(bins if bins is not None else bins_of(x, self.edges()))
+        if self.link == "margin":
+            return total
+        if self.link == "votes":  # shares of the votes, spread as one against the others
+            total = total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
+        if self.link != "mean":
+            total = np.exp(total - total.max(axis=1, keepdims=True))
+        return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
+
+    def importance(self) -> dict[str, np.ndarray]:
+        return self.trees().importance(len(self.arrays["edge_ends"]))
+
+
+def _tree_model(settings: Settings, link: str, found: Trees, matrix: Matrix, **more: np.ndarray) -> Model:
+    return Model(settings, link, {**vars(found), "edges": np.concatenate(matrix.edges), "edge_ends": np.cumsum([len(e) for e in matrix.edges]), **more})
+
+
+def fit_all(matrix: Matrix, fits: Sequence[tuple[Settings, int | None]]) -> list[Model]:
+    """Fit every (settings, fold left out); fits of one kind share their passes over the rows."""
+    found: dict[int, Model] = {}
+    groups: dict[type, list[int]] = {}
+    for i, (settings, _) in enumerate(fits):
+        groups.setdefault(Boosting if isinstance(settings, Stumps) else type(settings), []).append(i)
+    for kind, own in groups.items():
+        mine = [fits[i] for i in own]
+        if kind is Forest:
+            saplings = [[trees.Sapling(s, out, n) for n in range(s.trees)] for s, out in mine]
+            grown = iter(trees.grow_forests(matrix, [x for forest in saplings for x in forest]))
+            models = [_tree_model(s, "mean", trees.joined([next(grown) for _ in forest]), matrix) for (s, _), forest in zip(mine, saplings)]
+        elif kind is Boosting:
+            models = [_tree_model(s, "softmax" if isinstance(s, Boosting) else "votes", t, matrix, loss=loss, leaves=leaves)
+                      for (s, _), (t, loss, leaves) in zip(mine, boosting.train(matrix, mine))]
+        else:
+            fit = {Ridge: linear.fit_ridge, Logistic: linear.fit_logistic, Margin: linear.fit_margin}[kind]
+            models = [Model(s, "softmax" if kind is Logistic else "margin", {"mean": scale.mean, "deviation": scale.deviation, "weights": w, "intercept": b})
+                      for (s, _), (scale, w, b) in zip(mine, fit(matrix, mine))]
+        found |= dict(zip(own, models))
+    return [found[i] for i in range(len(fits))]
+
+
+def held_out_counts(matrix: Matrix, models: Sequence[Model], folds: Sequence[int]) -> np.ndarray:
+    """For each model the rows of its fold by true and predicted class."""
+    k = matrix.classes
+
+    def confusion(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        for i, (model, fold) in enumerate(zip(models, folds)):
+            if (mine := block.fold == fold).any():
+                guess = model.scores(block.x[mine], block.bins[mine]).argmax(axis=1)
+                yield i, np.bincount(block.label[mine] * k + guess, minlength=k * k)
+
+    found = matrix.sums(confusion, len(models) * k * k)
+    return np.stack([found.get(i, np.zeros(k * k, np.int64)) for i in range(len(models))]).reshape(-1, k, k)
 
 
 def argmax_first(arr: Column) -> Column:
@@ -25,117 +127,87 @@ def argmax_first(arr: Column) -> Column:
     return F.array_position(arr, F.array_max(arr)).cast("int")
 
 
-def label_index(classes: Sequence[str], col: str = "Div") -> Column:
-    """Index of the label in the sorted class list (NULL for an unseen label)."""
-    mapping = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    return F.try_element_at(mapping, F.col(col))
-
-
-def save_json_state(spark: SparkSession, path: str, state: dict) -> None:
-    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
-        "overwrite").parquet(path)
-
-
-def load_json_state(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.parquet(path).first().state)
-
-
-class Learner:
-    """Interface of a learner: fit on feature columns and a 0-based ``label``."""
-
-    name = "learner"
-    has_probabilities = True
-
-    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> "FittedLearner":
-        raise NotImplementedError
-
-
-class FittedLearner:
-    """A fitted learner adds ``scores`` (array<double>, one entry per class)."""
-
-    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
-        raise NotImplementedError
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        raise NotImplementedError
-
-
-class MLlibFitted(FittedLearner):
-    """Wraps an MLlib ``PipelineModel`` whose last stage outputs ``probability`` or raw scores."""
-
-    def __init__(self, model, score_col: str = "probability"):
-        self.model = model
-        self.score_col = score_col
-
-    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
-        out = self.model.transform(data)
-        return out.withColumn("scores", vector_to_array(self.score_col)).drop(
-            "features", "scaled", "rawPrediction", "probability", "prediction")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(path)
-        save_json_state(spark, path + "_meta", {"kind": "mllib", "score_col": self.score_col})
-
-
-REGISTRY: dict[str, type] = {}
-
+def class_names(lines: DataFrame, label: str = "Div") -> list[str]:
+    """The labels there are, in byte order."""
+    return sorted((r[0] for r in lines.where(F.col(label).isNotNull()).select(label).distinct().collect()), key=lambda c: c.encode())
 
-def register(cls):
-    """Class decorator: make a custom fitted learner loadable by name."""
-    REGISTRY[cls.kind] = cls
-    return cls
 
+def label_index(classes: Sequence[str], label: str = "Div") -> Column:
+    """Index of the label in the class list (null for an unseen label)."""
+    return F.nullif(F.array_position(F.lit(list(classes)), F.col(label)), F.lit(0)) - 1
 
-def load_fitted(spark: SparkSession, path: str) -> FittedLearner:
-    meta = load_json_state(spark, path + "_meta")
-    if meta["kind"] == "mllib":
-        from pyspark.ml import PipelineModel
 
-        return MLlibFitted(PipelineModel.load(path), meta["score_col"])
-    return REGISTRY[meta["kind"]].from_state(load_json_state(spark, path))
+def pack_lines(lines: DataFrame, classes: Sequence[str], label: str = "Div", fold: str | None = None, folds: int = 0) -> Matrix:
+    """Pack labelled match lines for training; ``fold`` names the column with their fold."""
+    own = (F.col(fold) if fold else F.lit(NO_FOLD)).cast("int").alias("fold")
+    data = match_features(lines.where(F.col(label).isNotNull()), ["row_id", label_index(classes, label).cast("int").alias("label"), own])
+    return pack(data, FEATURES, len(classes), folds)
 
 
+@dataclass(frozen=True)
 class Classifier:
-    """A fitted classifier for match lines: featurizer + classes + learner."""
-
-    def __init__(self, featurizer: MatchFeaturizer, classes: list[str], learner: FittedLearner,
-                 has_probabilities: bool = True, name: str = ""):
-        self.featurizer = featurizer
-        self.classes = classes
-        self.learner = learner
-        self.has_probabilities = has_probabilities
-        self.name = name
-
-    @classmethod
-    def fit(cls, learner: Learner, train: DataFrame, label: str = "Div") -> "Classifier":
-        """Fit the featurizer and the learner on training lines."""
-        train = train.where(F.col(label).isNotNull())
-        feat = MatchFeaturizer().fit(train)
-        classes = sorted((r[0] for r in train.select(label).distinct().collect()),
-                         key=lambda s: s.encode("utf-8"))
-        data = feat.transform(train.withColumn("label", label_index(classes, label)), ["row_id", "label"])
-        fitted = learner.fit(data, feat.columns, len(classes))
-        return cls(feat, classes, fitted, learner.has_probabilities, learner.name)
-
-    def predict(self, lines: DataFrame, label: str = "Div") -> DataFrame:
-        """``row_id``, ``y_true``, ``y_pred`` and (with probabilities) ``probs``."""
-        data = self.featurizer.transform(lines, ["row_id", F.col(label).alias("y_true")])
-        scored = self.learner.scores(data, self.featurizer.columns)
-        classes = F.array(*[F.lit(c) for c in self.classes])
-        y_pred = F.element_at(classes, argmax_first(F.col("scores")))
-        cols = ["row_id", "y_true", y_pred.alias("y_pred")]
-        if self.has_probabilities:
-            cols.append(F.col("scores").alias("probs"))
-        return scored.select(*cols)
+    """A fitted model for match lines, and the names of its classes."""
+
+    model: Model
+    classes: list[str]
+
+    @staticmethod
+    def fit(settings: Settings, train: DataFrame, label: str = "Div") -> Classifier:
+        return fit_many(train, [settings], label)[0]
+
+    def predict(self, lines: DataFrame, label: str = "Div", ranked: bool = False) -> DataFrame:
+        """``row_id``, ``y_true``, ``y_pred`` and (with probabilities) ``probs``.
+
+        With ``ranked`` a model without probabilities gives its margins instead, squeezed between 0 and 1.
+        """
+        data = match_features(lines, ["row_id", F.col(label).alias("y_true")])
+        model = self.model
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                x = np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns[2:]], axis=1)
+                scores = model.scores(x)
+                rows = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * scores.shape[1], pa.int32()), pa.array(scores.ravel()))
+                yield pa.RecordBatch.from_arrays([*b.columns[:2], rows], names=["row_id", "y_true", "scores"])
+
+        schema = T.StructType([data.schema["row_id"], data.schema["y_true"], T.StructField("scores", T.ArrayType(T.DoubleType()))])
+        scored = data.mapInArrow(score, schema)
+        guess = F.element_at(F.lit(self.classes), argmax_first(F.col("scores"))).alias("y_pred")
+        if model.has_probabilities:
+            return scored.select("row_id", "y_true", guess, F.col("scores").alias("probs"))
+        squeezed = F.transform("scores", lambda s: 1 / (1 + F.exp(-s))).alias("probs")
+        return scored.select("row_id", "y_true", guess, *[squeezed] * ranked)
+
+    def importance(self) -> dict[str, dict[str, float]]:
+        """Splits and summed gain of each feature in the model's trees."""
+        found = self.model.importance()
+        return {f: {kind: float(v[i]) for kind, v in found.items()} for i, f in enumerate(FEATURES)}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.learner.save(spark, f"{path}/learner")
-        save_json_state(spark, f"{path}/classifier", {
-            "featurizer": self.featurizer.to_json(), "classes": self.classes,
-            "has_probabilities": self.has_probabilities, "name": self.name})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        st = load_json_state(spark, f"{path}/classifier")
-        return cls(MatchFeaturizer.from_json(st["featurizer"]), st["classes"],
-                   load_fitted(spark, f"{path}/learner"), st["has_probabilities"], st["name"])
+        """Write the model as a table: one row with its settings, and rows with pieces of its arrays."""
+        about = json.dumps({"kind": type(self.model.settings).__name__, "settings": asdict(self.model.settings), "link": self.model.link, "classes": self.classes})
+        rows = [("about", 0, "", [], about.encode())]
+        for name, a in self.model.arrays.items():
+            flat = a.ravel()
+            rows += [(name, at, a.dtype.str, list(a.shape), flat[at:at + _PIECE].tobytes()) for at in range(0, max(len(flat), 1), _PIECE)]
+        spark.createDataFrame(rows, "name string, start long, type string, shape array<long>, data binary").coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Classifier:
+        parts: dict[str, list] = {}
+        for row in sorted(spark.read.parquet(path).collect(), key=lambda r: (r["name"], r.start)):
+            parts.setdefault(row["name"], []).append(row)
+        about = json.loads(parts.pop("about")[0].data)
+        arrays = {n: np.frombuffer(b"".join(r.data for r in rows), rows[0].type).reshape(rows[0].shape) for n, rows in parts.items()}
+        kind = {c.__name__: c for c in (Boosting, Stumps, Forest, Ridge, Logistic, Margin)}[about["kind"]]
+        return Classifier(Model(kind(**about["settings"]), about["link"], arrays), about["classes"])
+
+
+def fit_many(train: DataFrame, settings: Sequence[Settings], label: str = "Div") -> list[Classifier]:
+    """Fit several classifiers on the same lines."""
+    classes = class_names(train, label)
+    matrix = pack_lines(train, classes, label)
+    try:
+        return [Classifier(model, classes) for model in fit_all(matrix, [(s, None) for s in settings])]
+    finally:
+        matrix.release()

@@ -1,291 +1,357 @@
-"""Second-order softmax gradient boosting on Spark, with three growth policies.
-
-Every round fits one tree whose leaves hold a K-vector (one value per
-class), with the split gain summed over classes - the multi-output form of
-Newton boosting.  Rows are packed into blocks with their binned features and
-K running margins, kept in a cached DataFrame that is replaced each round and
-checkpointed to the shared work folder every few rounds, so lineage stays
-short and a lost executor recomputes at most a few rounds.
-
-Growth policies:
-
-* ``depthwise`` - level by level up to ``depth``; one histogram pass per level.
-* ``leafwise``  - best gain first up to ``leaves`` leaves; each pass splits
-  the frontier leaves whose gains rank within the remaining leaf budget, so
-  a tree needs a handful of passes instead of one per split.
-* ``symmetric`` - one (feature, bin) split shared by all nodes of a level,
-  chosen by the gain summed over those nodes (oblivious trees), with
-  Bernoulli row sampling per round.
-
-Per round the training log loss is recorded, summed in the next round's first
-pass; if a Newton step raised it, the step is halved and at last left out, so
-the loss never rises.
+"""Boosted trees: three ways to grow them by Newton steps, and adaptive boosting of stumps.
+
+A booster is a generator that asks for the sums it needs to go on, so that many
+of them (the folds of a cross-validation, the trials of a search) advance side by
+side: one job answers all that are waiting.  Each row carries a running score per
+booster and class.  Their blocks are kept in memory, and written to the shared
+work folder every few rounds, so a lost executor costs a few rounds at most.
+
+Gradient boosters fit one tree a round, whose leaves hold a value per class.
+Splits are chosen from a few random projections of the classes' gradients, so
+histograms don't grow with the number of classes; the leaves' values then come
+from the full gradients.  The mean log loss never rises: a step that would raise
+it is halved, and at last left out.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Generator, Iterator
+from dataclasses import dataclass, field, replace
+from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sparktab.models.base import FittedLearner, Learner, register, save_json_state
-from sparktab.models.blocks import BlockRows, pack
-from sparktab.models.hist import Tree, predict_trees, quantile_cuts
-from sparktab.session import work_dir
-
-
-def _best_split(h: dict[str, np.ndarray], k: int, l2: float, min_child: float,
-                allowed: np.ndarray | None) -> tuple | None:
-    """Best (gain, feature, bin, left G, left H, left C) of one node's histogram."""
-    g, hh, c = h["g"], h["h"], h["c"]
-    gt = g[:, 0, :].sum(axis=1)
-    ht = hh[:, 0, :].sum(axis=1)
-    ct = c[0].sum()
-    gl = np.cumsum(g, axis=2)
-    hl = np.cumsum(hh, axis=2)
-    cl = np.cumsum(c, axis=1)
-    gr = gt[:, None, None] - gl
-    hr = ht[:, None, None] - hl
-    cr = ct - cl
-    parent = (gt ** 2 / (ht + l2)).sum()
-    gain = 0.5 * ((gl ** 2 / (hl + l2)).sum(axis=0) + (gr ** 2 / (hr + l2)).sum(axis=0) - parent)
-    ok = (cl >= min_child) & (cr >= min_child)
-    ok[:, -1] = False
-    if allowed is not None:
-        ok &= allowed[:, None]
-    gain = np.where(ok, gain, -np.inf)
-    return gain, gl, hl, cl, gt, ht, ct
-
-
-class _Boosting(Learner):
-    growth = "depthwise"
-
-    def __init__(self, rounds: int = 100, rate: float = 0.3, depth: int = 6, leaves: int = 31,
-                 l2: float = 1.0, min_child: float = 1.0, subsample: float = 1.0,
-                 colsample: float = 1.0, max_bins: int = 32, seed: int = 42,
-                 checkpoint_every: int = 10):
-        self.rounds, self.rate, self.depth, self.leaves = rounds, rate, depth, leaves
-        self.l2, self.min_child, self.subsample, self.colsample = l2, min_child, subsample, colsample
-        self.max_bins, self.seed, self.checkpoint_every = max_bins, seed, checkpoint_every
-
-    # ---------------------------------------------------------------- helpers
-    def _columns_allowed(self, d: int, r: int) -> np.ndarray | None:
-        if self.colsample >= 1.0:
-            return None
-        rng = np.random.default_rng(self.seed * 100003 + r)
-        m = max(1, int(round(self.colsample * d)))
-        allowed = np.zeros(d, dtype=bool)
-        allowed[rng.choice(d, m, replace=False)] = True
-        return allowed
-
-    def _leaf_values(self, tree: Tree, totals: dict, k: int, shrink: float) -> None:
-        for n in tree.leaves():
-            g, h, _ = totals[n]
-            tree.value[n] = [float(-self.rate * shrink * g[j] / (h[j] + self.l2)) for j in range(k)]
-
-    # ---------------------------------------------------------------- growth
-    def _grow(self, rows: BlockRows, bin_cols: list[str], cuts: list, k: int, r: int) -> tuple[Tree, dict]:
-        raise NotImplementedError
-
-    def _split_node(self, tree, totals, n, res, f, b, cuts, k):
-        gain, gl, hl, cl, gt, ht, ct = res
-        lg, lh, lc = gl[:, f, b], hl[:, f, b], cl[f, b]
-        thr = cuts[f][b] if b < len(cuts[f]) else float("inf")
-        left, right = tree.split(n, int(f), int(b), float(thr), float(gain[f, b]))
-        totals[left] = (lg, lh, lc)
-        totals[right] = (gt - lg, ht - lh, ct - lc)
-        return left, right
-
-    # ---------------------------------------------------------------- fit
-    def fit(self, data: DataFrame, features: list[str], n_classes: int) -> FittedLearner:
-        spark = data.sparkSession
-        work_dir(spark)
-        k = n_classes
-        cuts = quantile_cuts(data, features, self.max_bins)
-        counts = {int(r[0]): r[1] for r in data.groupBy("label").count().collect()}
-        n = sum(counts.values())
-        base = [math.log(max(counts.get(j, 0), 1) / n) for j in range(k)]
-        rows = pack(data, features, cuts, base, n)
-        trees, history = [], []
-        before, tree, totals, loss = None, None, {}, math.inf
-        for r in range(self.rounds + 1):
-            now = rows.start_round(self.subsample, self.seed * 1000003 + r)
-            shrink = 1.0
-            while tree is not None and now > loss + 1e-12:  # the last step was too long: halve it, at last leave it out
-                shrink = shrink / 2 if shrink > 1 / 64 else 0.0
-                self._leaf_values(tree, totals, k, shrink)
-                rows.frame.unpersist()
-                rows = before.add_tree(tree)
-                now = rows.start_round(self.subsample, self.seed * 1000003 + r)
-                if not shrink:
-                    break
-            if tree is not None:
-                trees.append(tree.to_dict())
-                history.append({"iteration": r - 1, "learn_loss": min(now, loss), "leaves": len(tree.leaves())})
-                before.frame.unpersist()
-            loss = min(now, loss)
-            if r == self.rounds:
-                break
-            if self.checkpoint_every and r and r % self.checkpoint_every == 0:
-                rows.cut_lineage()
-            tree, totals = self._grow(rows, features, cuts, k, r)
-            self._leaf_values(tree, totals, k, 1.0)
-            before, rows = rows, rows.add_tree(tree)
-        rows.frame.unpersist()
-        return BoostedFitted(trees, base, k, features, history)
-
-
-class DepthwiseBoosting(_Boosting):
-    """Level-by-level trees (100 rounds, depth 6, rate 0.3, L2 1)."""
-
-    name = "XGBoost"
-    growth = "depthwise"
-
-    def _grow(self, rows, bin_cols, cuts, k, r):
-        tree, totals = Tree(), {}
-        allowed = self._columns_allowed(len(bin_cols), r)
-        open_nodes = [0]
-        for _level in range(self.depth):
-            hists = rows.histograms(tree, open_nodes)
-            nxt = []
-            for n in open_nodes:
-                if n not in hists:
-                    continue
-                res = _best_split(hists[n], k, self.l2, self.min_child, allowed)
-                if n == 0:
-                    totals[0] = (res[4], res[5], res[6])
-                gain = res[0]
-                f, b = np.unravel_index(np.argmax(gain), gain.shape)
-                if np.isfinite(gain[f, b]) and gain[f, b] > 0:
-                    nxt += list(self._split_node(tree, totals, n, res, f, b, cuts, k))
-            open_nodes = nxt
-            if not open_nodes:
-                break
-        if 0 not in totals:
-            totals[0] = (np.zeros(k), np.zeros(k), 0.0)
-        return tree, totals
+from pyspark import StorageLevel
 
+from sparktab.models.matrix import BLOCK_ROWS, ROWS_A_PARTITION, Block, Matrix, Sums, snapped, sum_blocks
+from sparktab.models.trees import Trees, joined
+from sparktab.session import work_dir
 
-class LeafwiseBoosting(_Boosting):
-    """Best-gain-first trees with a leaf budget (100 rounds, 31 leaves, rate 0.1)."""
+_STORED_EVERY = 10  # new scores between two writes to the work folder
+_LOSS = 1 << 20  # the key of a booster's loss, beyond any node's
+_HESSIAN_FLOOR = 1e-16
+_PROJECTIONS = 5
 
-    name = "LightGBM"
-    growth = "leafwise"
 
-    def __init__(self, rounds: int = 100, rate: float = 0.1, leaves: int = 31, depth: int = -1,
-                 min_child: float = 20.0, **kw):
-        super().__init__(rounds=rounds, rate=rate, leaves=leaves, depth=depth, min_child=min_child, **kw)
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of a gradient booster.
 
-    def _grow(self, rows, bin_cols, cuts, k, r):
-        tree, totals, cands = Tree(), {}, {}
-        allowed = self._columns_allowed(len(bin_cols), r)
-        to_scan = [0]
+    ``growth`` is ``depthwise`` (level by level), ``leafwise`` (the best leaves
+    first, up to ``leaves``) or ``symmetric`` (one split for all nodes of a
+    level).  ``subsample`` and ``colsample`` are the shares of rows and features
+    that a tree sees.
+    """
+
+    growth: str = "depthwise"
+    rounds: int = 100
+    rate: float = 0.3
+    depth: int = 6
+    leaves: int = 31
+    l2: float = 1.0
+    gamma: float = 0.0  # least gain of a split
+    min_child: float = 1.0
+    subsample: float = 1.0
+    colsample: float = 1.0
+    bins: int = 32
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Stumps:
+    """Settings of adaptive boosting with trees of depth one."""
+
+    rounds: int = 100
+    rate: float = 1.0
+    bins: int = 32
+    seed: int = 42
+
+
+@dataclass
+class Growing:
+    """A tree under construction: plain lists, node 0 is the root."""
+
+    feature: list[int] = field(default_factory=lambda: [0])
+    cut: list[int] = field(default_factory=lambda: [0])
+    child: list[int] = field(default_factory=lambda: [-1])
+    gain: list[float] = field(default_factory=lambda: [0.0])
+    depth: list[int] = field(default_factory=lambda: [0])
+
+    def split(self, node: int, feature: int, cut: int, gain: float) -> tuple[int, int]:
+        new = len(self.child)
+        self.feature[node], self.cut[node], self.child[node], self.gain[node] = feature, cut, new, gain
+        for _ in range(2):
+            for values, value in ((self.feature, 0), (self.cut, 0), (self.child, -1), (self.gain, 0.0), (self.depth, self.depth[node] + 1)):
+                values.append(value)
+        return new, new + 1
+
+    def leaves(self) -> list[int]:
+        return [n for n, c in enumerate(self.child) if c < 0]
+
+    def finished(self, values: dict[int, np.ndarray]) -> Trees:
+        """The tree with a vector at each leaf."""
+        leaves, child = self.leaves(), np.array(self.child, np.int32)
+        child[leaves] = -1 - np.arange(len(leaves))
+        return Trees(np.array(self.feature, np.int32), np.array(self.cut, np.int32), child, np.array(self.gain), np.zeros(1, np.int32),
+                     np.stack([values[n] for n in leaves]))
+
+
+@dataclass(frozen=True)
+class Ask:
+    """What a booster needs next: histograms of some nodes' rows, after ``change`` is added to the rows' scores."""
+
+    nodes: list[int]
+    tree: Growing
+    change: Trees | None = None
+    share: float = 1.0
+    seed: int = 0
+    votes: bool = False  # weights of misclassified rows instead of gradients
+    totals: bool = False  # every class's gradients and curvatures of each node, without features
+
+
+Booster = Generator[Ask, Sums, Trees]
+
+
+def _drawn(ids: np.ndarray, share: float, seed: int) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        mixed = (ids.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(11)) / 2.0**53 < share
+
+
+@dataclass(frozen=True)
+class Bins:
+    """All features' bins in one row: where each feature's start, and whose each is."""
+
+    first: np.ndarray
+    owner: np.ndarray
+
+    @staticmethod
+    def of(sizes: list[int]) -> Bins:
+        return Bins(np.cumsum([0, *sizes])[:-1], np.repeat(np.arange(len(sizes)), sizes))
+
+    def up_to(self, sums: np.ndarray) -> np.ndarray:
+        """Sums over each bin and those before it of the same feature."""
+        whole = np.cumsum(sums, axis=-1)
+        return whole - (whole - sums)[..., self.first][..., self.owner]
+
+
+def _leaf_of(tree: Growing, nodes: list[int], bins: np.ndarray) -> np.ndarray:
+    """The place in ``nodes`` of the one that each row is in, or -1."""
+    if tree.child[0] < 0:
+        return np.zeros(len(bins), np.int64)
+    place = np.full(len(tree.child), -1)
+    place[nodes] = np.arange(len(nodes))
+    return place[tree.finished({n: np.zeros(1) for n in tree.leaves()}).leaves(bins, 0)]
+
+
+def _answer(ask: Ask, block: Block, scores: np.ndarray, left_out: int | None, layout: Bins, rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """What a booster asked for, summed over a block's rows; histograms have a row per statistic and a column per bin."""
+    seen = np.ones(len(block), bool) if left_out is None else block.fold != left_out
+    bins, label, scores = block.bins[seen], block.label[seen], scores[seen]
+    k, own = scores.shape[1], np.arange(len(label))
+    if ask.votes:
+        stats = np.zeros((k, len(label)))
+        stats[label, own] = snapped(np.exp(np.minimum(-scores[own, label], 600)), rows)
+    else:
+        p = np.exp(scores - scores.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        if ask.change is not None:
+            yield _LOSS, np.array([snapped(-np.log(np.maximum(p[own, label], 1e-300)), 1024 * rows).sum()])
+        curvature = np.maximum(p * (1 - p), _HESSIAN_FLOOR)
+        p[own, label] -= 1
+        if ask.totals:
+            stats = snapped(np.concatenate((p, curvature), axis=1), rows).T
+        else:
+            turn = np.eye(k) if k <= _PROJECTIONS else np.random.default_rng(ask.seed).standard_normal((k, _PROJECTIONS)) / _PROJECTIONS**0.5
+            stats = snapped(np.concatenate((np.ones((len(p), 1)), curvature.mean(axis=1, keepdims=True), p @ turn), axis=1), 16 * rows).T
+    at = _leaf_of(ask.tree, ask.nodes, bins)
+    keep = at >= 0 if ask.share >= 1 else (at >= 0) & _drawn(block.id[seen], ask.share, ask.seed)
+    at, bins, stats = at[keep], bins[keep], stats[:, keep]
+    if ask.totals:
+        yield from zip(ask.nodes, np.stack([np.bincount(at, x, len(ask.nodes)) for x in stats], axis=1))
+        return
+    size, features = len(layout.owner), bins.shape[1]
+    slot = (at[:, None] * size + layout.first + bins).ravel()
+    yield from zip(ask.nodes, np.stack([np.bincount(slot, np.repeat(x, features), len(ask.nodes) * size).reshape(-1, size) for x in stats], axis=1))
+
+
+def _gains(s: Boosting, layout: Bins, sums: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """What a split after each bin gains; minus infinity where there can't be one."""
+    left, whole = layout.up_to(sums), sums[:, layout.owner == 0].sum(axis=1)[:, None]
+    right = whole - left
+
+    def worth(x: np.ndarray) -> np.ndarray:
+        return (x[2:] ** 2).sum(axis=0) / (x[1] + s.l2)
+
+    least = max(s.min_child, 1)
+    return np.where((left[0] >= least) & (right[0] >= least) & allowed, 0.5 * (worth(left) + worth(right) - worth(whole)) - s.gamma, -np.inf)
+
+
+def _grow_tree(s: Boosting, layout: Bins, round_: int, root: np.ndarray) -> Generator[Ask, Sums, Growing]:
+    """Grow one round's tree from its root's histogram."""
+    features, seed = layout.owner[-1] + 1, s.seed * 1_000_003 + round_
+    drawn = np.random.default_rng(seed).permutation(features)[:max(1, round(s.colsample * features))]
+    allowed = np.isin(layout.owner, drawn)
+    tree, known, fresh = Growing(), {0: root}, [0]
+    waiting: dict[int, np.ndarray] = {}  # gains of leaves that may still be split
+    while True:
+        waiting |= {n: _gains(s, layout, known[n], allowed) for n in fresh}
+        if s.growth == "symmetric":
+            summed = sum(np.where(np.isfinite(g), g, 0) for g in waiting.values())
+            chosen = [(n, int(summed.argmax())) for n in waiting] if summed.max() > 0 else []
+        else:
+            best = {n: int(g.argmax()) for n, g in waiting.items() if g.max() > 0}
+            chosen = sorted(best.items(), key=lambda c: (-waiting[c[0]][c[1]], c[0]))
+            if s.growth == "leafwise":
+                chosen = chosen[:s.leaves - len(tree.leaves())]
+        wanted, derived = [], {}
+        for n, at in chosen:
+            f = int(layout.owner[at])
+            left, right = tree.split(n, f, int(at - layout.first[f]), max(float(waiting.pop(n)[at]), 0.0))
+            count = known[n][0]
+            in_left = count[layout.first[f]:at + 1].sum()
+            smaller, larger = (left, right) if 2 * in_left <= count[layout.owner == 0].sum() else (right, left)
+            wanted.append(smaller)
+            derived[larger] = n, smaller
+        if s.growth != "leafwise":
+            waiting = {}
+        wanted = [n for n in wanted if tree.depth[n] < s.depth or s.depth < 0]
+        if not wanted or (s.growth == "leafwise" and len(tree.leaves()) >= s.leaves):
+            return tree
+        sums = yield Ask(wanted, tree, None, s.subsample, seed)
+        known |= {n: sums.get(n, np.zeros_like(root)) for n in wanted}
+        known |= {n: known[parent] - known[sibling] for n, (parent, sibling) in derived.items() if sibling in known}
+        fresh = [n for n in known if n in wanted or n in derived]
+
+
+def boost(s: Boosting, counts: np.ndarray, layout: Bins) -> Booster:
+    """A gradient booster for rows with these class counts."""
+    classes, rows = len(counts), max(int(counts.sum()), 1)
+    root = np.zeros((2 + min(classes, _PROJECTIONS), len(layout.owner)))
+    base = Trees.leaf(np.log(np.maximum(counts, 0.5) / rows))
+    found, losses, leaves = [base], [], []
+    change, loss, values, tree = base, math.inf, {}, None
+    for round_ in range(s.rounds + 1):
+        seed, shrink = s.seed * 1_000_003 + round_, 1.0
         while True:
-            hists = rows.histograms(tree, to_scan)
-            for n in to_scan:
-                if n not in hists:
-                    continue
-                res = _best_split(hists[n], k, self.l2, self.min_child, allowed)
-                if n == 0:
-                    totals[0] = (res[4], res[5], res[6])
-                gain = res[0]
-                f, b = np.unravel_index(np.argmax(gain), gain.shape)
-                depth_ok = self.depth is None or self.depth < 0 or tree.depth[n] < self.depth
-                if np.isfinite(gain[f, b]) and gain[f, b] > 0 and depth_ok:
-                    cands[n] = (float(gain[f, b]), f, b, res)
-            budget = self.leaves - len(tree.leaves())
-            if budget <= 0 or not cands:
-                break
-            chosen = sorted(cands, key=lambda n: (-cands[n][0], n))[:budget]
-            to_scan = []
-            for n in chosen:
-                _, f, b, res = cands.pop(n)
-                to_scan += list(self._split_node(tree, totals, n, res, f, b, cuts, k))
-        if 0 not in totals:
-            totals[0] = (np.zeros(k), np.zeros(k), 0.0)
-        return tree, totals
-
-
-class SymmetricBoosting(_Boosting):
-    """Oblivious trees: one split per level for all nodes (100 rounds, depth 6, Bernoulli rows)."""
-
-    name = "CatBoost"
-    growth = "symmetric"
-
-    def __init__(self, rounds: int = 100, rate: float = 0.1, depth: int = 6, l2: float = 3.0,
-                 subsample: float = 0.66, **kw):
-        super().__init__(rounds=rounds, rate=rate, depth=depth, l2=l2, subsample=subsample, **kw)
-
-    def _grow(self, rows, bin_cols, cuts, k, r):
-        tree, totals = Tree(), {}
-        allowed = self._columns_allowed(len(bin_cols), r)
-        open_nodes = [0]
-        for _level in range(self.depth):
-            hists = rows.histograms(tree, open_nodes)
-            if not hists:
-                break
-            results = {n: _best_split(hists[n], k, self.l2, 0.0, allowed)
-                       for n in open_nodes if n in hists}
-            if 0 in results:
-                totals[0] = (results[0][4], results[0][5], results[0][6])
-            summed = sum(np.where(np.isfinite(res[0]), res[0], 0.0) for res in results.values())
-            valid = np.logical_or.reduce([np.isfinite(res[0]) for res in results.values()])
-            summed = np.where(valid, summed, -np.inf)
-            f, b = np.unravel_index(np.argmax(summed), summed.shape)
-            if not (np.isfinite(summed[f, b]) and summed[f, b] > 0):
+            sums = yield Ask([0], Growing(), change, s.subsample, seed)
+            now = float(sums.get(_LOSS, np.zeros(1))[0]) / rows
+            if tree is None or now <= loss or not shrink:
                 break
-            nxt = []
-            for n in open_nodes:
-                if n in results:
-                    nxt += list(self._split_node(tree, totals, n, results[n], f, b, cuts, k))
-            open_nodes = nxt
-        if 0 not in totals:
-            totals[0] = (np.zeros(k), np.zeros(k), 0.0)
-        return tree, totals
-
-
-@register
-class BoostedFitted(FittedLearner):
-    kind = "boosted_trees"
-
-    def __init__(self, trees: list[dict], base: list[float], k: int, features: list[str],
-                 history: list[dict]):
-        self.trees, self.base, self.k, self.features, self.history = trees, base, k, features, history
-
-    def scores(self, data: DataFrame, features: list[str]) -> DataFrame:
-        trees, base, k, cols = self.trees, np.array(self.base), self.k, list(features)
-        schema = T.StructType(data.schema.fields + [T.StructField("scores", T.ArrayType(T.DoubleType()))])
-
-        def score(batches):
-            for b in batches:
-                x = b[cols].to_numpy(dtype=float)
-                m = predict_trees(x, trees, k) + base
-                m -= m.max(axis=1, keepdims=True)
-                p = np.exp(m)
-                p /= p.sum(axis=1, keepdims=True)
-                yield b.assign(scores=pd.Series(list(p), index=b.index))
-
-        return data.mapInPandas(score, schema)
-
-    def feature_importance(self) -> dict[str, dict[str, float]]:
-        """Split count and total gain per feature."""
-        out = {f: {"split": 0.0, "gain": 0.0} for f in self.features}
-        for t in self.trees:
-            for f, left, g in zip(t["feature"], t["left"], t["gain"]):
-                if left >= 0 and f >= 0:
-                    out[self.features[f]]["split"] += 1
-                    out[self.features[f]]["gain"] += g
-        return out
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        save_json_state(spark, path, {"trees": self.trees, "base": self.base, "k": self.k,
-                                      "features": self.features, "history": self.history})
-        save_json_state(spark, path + "_meta", {"kind": self.kind})
-
-    @classmethod
-    def from_state(cls, st: dict) -> "BoostedFitted":
-        return cls(st["trees"], st["base"], st["k"], st["features"], st["history"])
+            smaller = shrink / 2 if shrink > 1 / 64 else 0.0  # the last step was too long
+            change = tree.finished({n: v * (smaller - shrink) for n, v in values.items()})
+            shrink = smaller
+        if tree is not None:
+            found.append(tree.finished({n: v * shrink for n, v in values.items()}))
+            losses.append(min(now, loss))
+            leaves.append(len(values))
+        loss = min(now, loss)
+        if round_ == s.rounds:
+            break
+        tree = yield from _grow_tree(s, layout, round_, sums.get(0, root))
+        totals = yield Ask(tree.leaves(), tree, None, s.subsample, seed, totals=True)
+        empty = np.zeros(2 * classes)
+        values = {n: -s.rate * totals.get(n, empty)[:classes] / (totals.get(n, empty)[classes:] + s.l2 + _HESSIAN_FLOOR) for n in tree.leaves()}
+        change = tree.finished(values)
+    return joined(found), np.array(losses), np.array(leaves)
+
+
+def boost_stumps(s: Stumps, counts: np.ndarray, layout: Bins) -> Booster:
+    """Adaptive boosting for many classes: every stump votes for a class on each side, and missed rows gain weight."""
+    classes = len(counts)
+    change, found = Trees.leaf(np.zeros(classes)), []
+    for _ in range(s.rounds):
+        sums = yield Ask([0], Growing(), change, votes=True)
+        weight = sums.get(0, np.zeros((classes, len(layout.owner))))
+        left, total = layout.up_to(weight), weight[:, layout.owner == 0].sum(axis=1, keepdims=True)
+        right = total - left
+        sizes = [np.maximum(x.sum(axis=0), 1e-300) for x in (left, right)]
+        purity = (left**2).sum(axis=0) / sizes[0] + (right**2).sum(axis=0) / sizes[1]
+        at = int(np.where(np.minimum(*sizes) > 1e-300, purity, -1).argmax())
+        sides = [int(x[:, at].argmax()) for x in (left, right)]
+        error = 1 - (left[sides[0], at] + right[sides[1], at]) / max(total.sum(), 1e-300)
+        if error >= 1 - 1 / max(classes, 2) and found:
+            break
+        vote = s.rate * (math.log((1 - error) / max(error, 1e-12)) + math.log(max(classes - 1, 1))) if error > 1e-12 else 1.0
+        f, stump = int(layout.owner[at]), Growing()
+        nodes = stump.split(0, f, int(at - layout.first[f]), float(purity[at] - (total**2).sum() / max(total.sum(), 1e-300)))
+        change = stump.finished({n: np.eye(classes)[side] * vote for n, side in zip(nodes, sides)})
+        found.append(change)
+        if error <= 1e-12:
+            break
+    return joined(found), np.zeros(0), np.zeros(0)
+
+
+def _coarse(edges: np.ndarray, most: int) -> np.ndarray:
+    """The last fine bin of each coarse one, the missing values' own bin included."""
+    inner = len(edges) + 1
+    return np.append(np.unique((np.arange(1, min(most - 1, inner) + 1) * inner) // min(most - 1, inner)) - 1, inner)
+
+
+def train(matrix: Matrix, fits: list[tuple[Boosting | Stumps, int | None]]) -> list[tuple[Trees, np.ndarray, np.ndarray]]:
+    """Train boosters (settings, fold left out) side by side: each one's trees, and the loss and leaves of each round."""
+    work_dir(matrix.spark)
+    features, k = len(matrix.features), matrix.classes
+    last = [_coarse(e, max(s.bins for s, _ in fits)) for e in matrix.edges]
+    layout = Bins.of([len(x) for x in last])
+    boosters = [(boost if isinstance(s, Boosting) else boost_stumps)(s, matrix.rows(out), layout) for s, out in fits]
+    rows, left_out = int(matrix.counts.sum()), [out for _, out in fits]
+
+    parts = max(1, rows // ROWS_A_PARTITION)
+    groups = min(len(fits), max(1, matrix.spark.sparkContext.defaultParallelism // parts))  # small tables are spread by boosters, not rows
+
+    def coarse(part: int, own: Iterator[Block]) -> Iterator[tuple[int, Block]]:
+        for block in own:
+            bins = np.stack([np.searchsorted(last[f], block.bins[:, f]) for f in range(features)], axis=1).astype(np.uint8)
+            for group in range(groups):
+                yield group * parts + part % parts, replace(block, x=None, bins=bins)
+
+    def merged(part: int, own: Iterator[Block]) -> Iterator[Block]:
+        held: list[Block] = []
+        for block in chain(own, [None]):
+            if held and (block is None or sum(map(len, held)) + len(block) > BLOCK_ROWS):
+                arrays = [np.concatenate([getattr(b, n) for b in held]) for n in ("bins", "label", "fold", "id")]
+                yield Block(None, *arrays, {i: np.zeros((len(arrays[1]), k)) for i in range(part // parts, len(fits), groups)})
+                held = []
+            held.append(block)
+
+    dealt = matrix.blocks.mapPartitionsWithIndex(coarse).partitionBy(parts * groups, lambda key: key).values()
+    now = dealt.mapPartitionsWithIndex(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    asks, done = {i: next(b) for i, b in enumerate(boosters)}, {}
+    changes = 0
+    while asks:
+        new = {i: a.change for i, a in asks.items() if a.change is not None}
+        if new:
+            def change(block: Block, new: dict[int, Trees] = new) -> Block:
+                return replace(block, state={i: scores + new[i].total(block.bins) if i in new else scores for i, scores in block.state.items()})
+
+            before, now, changes = now, now.map(change).persist(StorageLevel.MEMORY_AND_DISK), changes + 1
+            if changes % _STORED_EVERY == 0:
+                now.checkpoint()
+
+        def work(block: Block, asks: dict[int, Ask] = asks) -> Iterator[tuple[int, np.ndarray]]:
+            for i in block.state.keys() & asks.keys():
+                for key, vector in _answer(asks[i], block, block.state[i], left_out[i], layout, rows):
+                    yield (i << 21) + key, vector
+
+        sums = sum_blocks(now, work, sum(len(a.nodes) * (2 * k if a.totals else (2 + _PROJECTIONS) * len(layout.owner)) for a in asks.values()) // groups)
+        if new:
+            before.unpersist()
+        answers: dict[int, Sums] = {i: {} for i in asks}
+        for key, vector in sums.items():
+            answers[key >> 21][key & (1 << 21) - 1] = vector
+        waiting = {}
+        for i, answer in answers.items():
+            try:
+                waiting[i] = boosters[i].send(answer)
+            except StopIteration as end:
+                done[i] = end.value
+        asks = waiting
+    now.unpersist()
+    found = []
+    for i in range(len(fits)):
+        trees, losses, leaves = done[i]
+        trees.cut = np.array([last[f][c] for f, c in zip(trees.feature, trees.cut)], np.int32)  # back to fine bins
+        found.append((trees, losses, leaves))
+    return found

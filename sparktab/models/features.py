@@ -1,17 +1,11 @@
-"""Model inputs for match lines: derived numeric features with missing values handled.
+"""Model inputs for match lines: numeric features that are null where a line lacks what they need.
 
-The featurizer never reads the label, the line bookkeeping or club names.
-It is fitted on training lines only: medians fill missing statistics and
-goals (with a flag that says the statistics were missing), the kick-off
-category is one-hot encoded on the training categories, and calendar parts
-of an unreadable date become -1 with a flag.  The result is a set of plain
-double columns; estimators assemble them into a vector when they need one.
+Nothing here is learned, so the same columns serve every fold and every split.
+The label, the line's bookkeeping and the clubs' names are never read.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,75 +14,28 @@ from sparktab.functions import features as X
 from sparktab.operators.cleaning import MATCH_STATS
 
 GOALS = ["FTHG", "FTAG", "HTHG", "HTAG"]
+TIMES = ["Morning", "Afternoon", "Evening"]  # a line without a kick-off time has none of them
 
 
-class MatchFeaturizer:
-    """Fit on training lines, then turn any lines into numeric feature columns."""
-
-    def __init__(self):
-        self.medians: dict[str, float] = {}
-        self.time_categories: list[str] = []
-        self.columns: list[str] = []
-
-    def _base(self, df: DataFrame) -> DataFrame:
-        md = D.parse_match_date("Date")
-        return df.select(
-            "*", md.alias("_md"), X.time_of_day("Time").alias("_tc"),
-            X.season_start_year("Season").alias("_season"))
-
-    def fit(self, train: DataFrame) -> "MatchFeaturizer":
-        cols = GOALS + MATCH_STATS
-        row = train.agg(*[F.median(c).alias(c) for c in cols]).first()
-        self.medians = {c: float(row[c]) if row[c] is not None else 0.0 for c in cols}
-        cats = self._base(train).select("_tc").distinct().collect()
-        self.time_categories = sorted(r[0] for r in cats)
-        self.columns = list(self._exprs().keys())
-        return self
-
-    def _exprs(self) -> dict[str, Column]:
-        out: dict[str, Column] = {}
-        filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c, 0.0))) for c in GOALS + MATCH_STATS}
-        for c in GOALS + MATCH_STATS:
-            out[c] = filled[c]
-        out["stats_missing"] = F.when(F.col("HS").isNull() | F.col("AS").isNull(), 1.0).otherwise(0.0)
-        out["goals_missing"] = F.when(F.col("FTHG").isNull(), 1.0).otherwise(0.0)
-        out["total_goals"] = filled["FTHG"] + filled["FTAG"]
-        out["goal_difference"] = F.abs(filled["FTHG"] - filled["FTAG"])
-        for name, c in X.outcome_columns().items():
-            if name in ("home_win", "away_win", "draw", "result_changed"):
-                out[name] = c.cast("double")
-        for name, h, a in X.STAT_PAIRS:
-            out[f"total_{name}"] = filled[h] + filled[a]
-            out[f"home_share_{name}"] = X.pair_share(filled[h], filled[a])
-        md = F.col("_md")
-        wd = D.weekday_monday0(md)
-        out["match_year"] = F.coalesce(F.year(md).cast("double"), F.lit(-1.0))
-        out["match_month"] = F.coalesce(F.month(md).cast("double"), F.lit(-1.0))
-        out["match_weekday"] = F.coalesce(wd.cast("double"), F.lit(-1.0))
-        out["is_weekend"] = D.is_weekend(wd).cast("double")
-        out["date_missing"] = F.when(md.isNull(), 1.0).otherwise(0.0)
-        out["season_start_year"] = F.coalesce(F.col("_season").cast("double"), F.lit(-1.0))
-        for v in self.time_categories[1:]:
-            out[f"time_category_{v}"] = (F.col("_tc") == F.lit(v)).cast("double")
-        return out
-
-    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """``keep`` columns plus one double column per feature.
+def _columns() -> dict[str, Column]:
+    out = {c: F.col(c) for c in GOALS + MATCH_STATS}
+    outcome = X.outcome_columns()
+    out |= {n: outcome[n] for n in ("total_goals", "goal_difference", "home_win", "away_win", "draw", "result_changed")}
+    out["stats_missing"] = (F.col("HS").isNull() | F.col("AS").isNull())
+    out |= X.totals_and_shares()
+    weekday = D.weekday_monday0(F.col("_date"))
+    out |= {"match_year": F.year("_date"), "match_month": F.month("_date"), "match_weekday": weekday, "is_weekend": D.is_weekend(weekday),
+            "season_start_year": X.season_start_year("Season")}
+    return out | {f"time_{t.lower()}": F.col("_time") == t for t in TIMES}
 
-        A kick-off category unseen in training simply sets no indicator (all
-        indicators 0), so scoring new lines never fails on it.
-        """
-        base = self._base(df)
-        return base.select(*keep, *[c.alias(n) for n, c in self._exprs().items()])
 
-    def to_json(self) -> str:
-        return json.dumps({"medians": self.medians, "time_categories": self.time_categories,
-                           "columns": self.columns})
+FEATURES = [*GOALS, *MATCH_STATS, "total_goals", "goal_difference", "home_win", "away_win", "draw", "result_changed", "stats_missing",
+            *[f"{kind}_{n}" for n, _, _ in X.STAT_PAIRS for kind in ("total", "home_share")],
+            "match_year", "match_month", "match_weekday", "is_weekend", "season_start_year", *[f"time_{t.lower()}" for t in TIMES]]
 
-    @classmethod
-    def from_json(cls, text: str) -> "MatchFeaturizer":
-        d = json.loads(text)
-        f = cls()
-        f.medians, f.time_categories, f.columns = d["medians"], d["time_categories"], d["columns"]
-        return f
 
+def match_features(lines: DataFrame, keep: list[Column | str]) -> DataFrame:
+    """``keep`` and one double column for each of ``FEATURES``."""
+    dated = lines.select("*", D.parse_match_date("Date").alias("_date"), X.time_of_day("Time").alias("_time"))
+    columns = _columns()
+    return dated.select(*keep, *[columns[n].cast("double").alias(n) for n in FEATURES])

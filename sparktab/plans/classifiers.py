@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparktab.models.base import Classifier, Learner
-from sparktab.models.moments import ensure_parallelism
+from sparktab.models.base import FAMILIES, Classifier, Settings, fit_many
 from sparktab.plans.common import predicted_ids
 from sparktab.session import scratch_path
 from sparktab.sources.tables import read_table
@@ -24,86 +23,77 @@ def train_test_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     return rows.join(ids, "row_id", "left_anti"), rows.join(ids, "row_id", "left_semi")
 
 
-def fit_store_predict(spark: SparkSession, folder: str, learner: Learner,
-                      name: str) -> DataFrame:
-    """Fit ``learner`` on training lines, save, reload and predict the test lines."""
+def fit_store_predict(spark: SparkSession, folder: str, settings: Settings, name: str) -> DataFrame:
+    """Fit on training lines, save, reload and predict the test lines."""
     train, test = train_test_lines(spark, folder)
-    train = ensure_parallelism(train).persist()
-    try:
-        model = Classifier.fit(learner, train)
-    finally:
-        train.unpersist()
     path = scratch_path(spark, name)
-    model.save(spark, path)
+    Classifier.fit(settings, train).save(spark, path)
     return Classifier.load(spark, path).predict(test)
 
 
-def _learner(kind: str, **params) -> Learner:
-    from sparktab.models import boosting, ensembles, mllib, ridge
-
-    table = {
-        "logistic": mllib.LogisticLearner,
-        "random_forest": mllib.RandomForestLearner,
-        "decision_tree": mllib.DecisionTreeLearner,
-        "sgd_margin": mllib.LinearMarginLearner,
-        "ridge": ridge.RidgeLearner,
-        "depthwise": boosting.DepthwiseBoosting,
-        "leafwise": boosting.LeafwiseBoosting,
-        "symmetric": boosting.SymmetricBoosting,
-        "extra_trees": ensembles.ExtraTreesLearner,
-        "adaboost": ensembles.AdaBoostLearner,
-    }
-    return table[kind](**params)
-
-
 def logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial L2 logistic regression (C = 1, up to 1000 iterations)."""
-    return fit_store_predict(spark, folder, _learner("logistic"), "logistic")
+    return fit_store_predict(spark, folder, FAMILIES["Logistic Regression"], "logistic")
 
 
 def random_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """A forest of 100 bootstrapped classification trees, seed 42."""
-    return fit_store_predict(spark, folder, _learner("random_forest"), "random_forest")
+    """A forest of 100 bagged classification trees, seed 42."""
+    return fit_store_predict(spark, folder, FAMILIES["Random Forest"], "random-forest")
 
 
 def decision_tree_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """One deep Gini classification tree."""
-    return fit_store_predict(spark, folder, _learner("decision_tree"), "decision_tree")
+    """One classification tree of unlimited depth on Gini impurity."""
+    return fit_store_predict(spark, folder, FAMILIES["Decision Tree"], "decision-tree")
 
 
 def sgd_margin_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """One-vs-rest linear margin classifiers, hinge loss, L2 penalty 0.0001."""
-    return fit_store_predict(spark, folder, _learner("sgd_margin"), "sgd_margin")
+    """One-against-rest linear margin classifiers by gradient descent (hinge loss, penalty 0.0001)."""
+    return fit_store_predict(spark, folder, FAMILIES["SGD Classifier"], "sgd-margin")
 
 
 def ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Ridge classification on plus/minus-one targets, alpha 1."""
-    return fit_store_predict(spark, folder, _learner("ridge"), "ridge")
+    """Ridge classification on plus and minus one targets, alpha 1."""
+    return fit_store_predict(spark, folder, FAMILIES["Ridge Classifier"], "ridge")
 
 
 def depthwise_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Softmax gradient boosting, trees grown level by level (100 rounds, depth 6, rate 0.3)."""
-    return fit_store_predict(spark, folder, _learner("depthwise"), "depthwise")
+    """Gradient boosting with trees grown level by level (100 rounds, depth 6, rate 0.3)."""
+    return fit_store_predict(spark, folder, FAMILIES["XGBoost"], "depthwise-boosted")
 
 
 def leafwise_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Softmax gradient boosting, trees grown best leaf first (100 rounds, 31 leaves, rate 0.1)."""
-    return fit_store_predict(spark, folder, _learner("leafwise"), "leafwise")
+    """Gradient boosting with trees grown best leaf first (100 rounds, 31 leaves, rate 0.1)."""
+    return fit_store_predict(spark, folder, FAMILIES["LightGBM"], "leafwise-boosted")
 
 
 def symmetric_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Softmax boosting with one shared split per level and Bernoulli row sampling."""
-    return fit_store_predict(spark, folder, _learner("symmetric"), "symmetric")
+    """Gradient boosting with one shared split per level (100 rounds, depth 6) and Bernoulli row sampling."""
+    return fit_store_predict(spark, folder, FAMILIES["CatBoost"], "symmetric-boosted")
 
 
 def extra_trees_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """100 extremely randomised trees (random cuts, no bootstrap), seed 42."""
-    return fit_store_predict(spark, folder, _learner("extra_trees"), "extra_trees")
+    return fit_store_predict(spark, folder, FAMILIES["Extra Trees"], "extra-trees")
 
 
 def adaboost_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Multiclass adaptive boosting of 100 depth-one trees, rate 1."""
-    return fit_store_predict(spark, folder, _learner("adaboost"), "adaboost")
+    return fit_store_predict(spark, folder, FAMILIES["AdaBoost"], "adaboost")
+
+
+BOOSTERS = {"depthwise": "XGBoost", "leafwise": "LightGBM", "symmetric": "CatBoost"}
+
+
+def boosting_history_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Training loss and number of leaves after each round of the three gradient boosters, read back from their stored models."""
+    train, _ = train_test_lines(spark, folder)
+    rows = []
+    for (run, _), model in zip(BOOSTERS.items(), fit_many(train, [FAMILIES[name] for name in BOOSTERS.values()])):
+        path = scratch_path(spark, f"booster-{run}")
+        model.save(spark, path)
+        stored = Classifier.load(spark, path).model.arrays
+        rows += [(run, i, float(loss), int(leaves)) for i, (loss, leaves) in enumerate(zip(stored["loss"], stored["leaves"]))]
+    return spark.createDataFrame(rows, "run string, round int, log_loss double, leaves long")
 
 
 def importance_table(spark: SparkSession, importances: dict[str, dict[str, float]]) -> DataFrame:
@@ -121,8 +111,7 @@ def importance_table(spark: SparkSession, importances: dict[str, dict[str, float
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split-count and Gini-gain importances of extremely randomised trees fitted on training lines."""
     train, _ = train_test_lines(spark, folder)
-    model = Classifier.fit(_learner("extra_trees"), ensure_parallelism(train))
-    return importance_table(spark, model.learner.feature_importance())
+    return importance_table(spark, Classifier.fit(FAMILIES["Extra Trees"], train).importance())
 
 
 def probability_columns(scored: DataFrame, classes: list[str], prefix: str = "prob_") -> DataFrame:
@@ -140,7 +129,7 @@ def score_with_stored(spark: SparkSession, model_path: str, lines: DataFrame,
     probability column per class.  A model without probabilities is refused.
     """
     model = Classifier.load(spark, model_path)
-    if not model.has_probabilities:
+    if not model.model.has_probabilities:
         raise ValueError(f"the model stored at {model_path} gives no probabilities")
     scored = model.predict(lines)
     if output:
@@ -155,7 +144,7 @@ def score_with_stored(spark: SparkSession, model_path: str, lines: DataFrame,
 def score_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Store a logistic model fitted on training lines, then score every line with the stored copy."""
     train, _ = train_test_lines(spark, folder)
-    model = Classifier.fit(_learner("logistic"), ensure_parallelism(train))
+    model = Classifier.fit(FAMILIES["Logistic Regression"], train)
     path = scratch_path(spark, "scoring-model")
     model.save(spark, path)
     lines = read_table(spark, folder, "match_rows")

@@ -1,13 +1,11 @@
 """Classifier jobs: one prediction per test line, valid probabilities, better than the majority class."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from sparktab.models.base import Classifier
-from sparktab.models.boosting import DepthwiseBoosting, LeafwiseBoosting, SymmetricBoosting
-from sparktab.models.ensembles import AdaBoostLearner, ExtraTreesLearner
-from sparktab.models.mllib import RandomForestLearner
-from sparktab.models.ridge import RidgeLearner
+from sparktab.models.base import FAMILIES, Classifier, Forest, Ridge, Stumps
 from sparktab.plans import classifiers as C
 from sparktab.session import scratch_path
 
@@ -25,9 +23,13 @@ def _test_ids(spark, folder):
 
 @pytest.mark.parametrize("job,probs", [
     ("ridge_classifier", False),
+    ("sgd_margin_classifier", False),
     ("logistic_classifier", True),
+    ("random_forest_classifier", True),
     ("extra_trees_classifier", True),
+    ("decision_tree_classifier", True),
     ("adaboost_classifier", True),
+    ("leafwise_boosted_trees", True),
 ])
 def test_classifier_contract(spark, sf_small, job, probs):
     out = getattr(C, job)(spark, sf_small).cache()
@@ -54,33 +56,25 @@ def test_classifier_contract(spark, sf_small, job, probs):
     out.unpersist()
 
 
-@pytest.mark.parametrize("learner", [RidgeLearner(), ExtraTreesLearner(trees=5, max_depth=4),
-                                     AdaBoostLearner(rounds=5)])
-def test_save_reload_predicts_the_same(spark, sf_small, learner):
+@pytest.mark.parametrize("settings", [Ridge(), Forest(trees=5), Stumps(rounds=5)], ids=["weights", "trees", "votes"])
+def test_save_reload_predicts_the_same(spark, sf_small, settings):
     train, test = C.train_test_lines(spark, sf_small)
-    model = Classifier.fit(learner, train)
+    model = Classifier.fit(settings, train)
     path = scratch_path(spark, "reload")
     model.save(spark, path)
     again = Classifier.load(spark, path)
-    a = model.predict(test).select("row_id", "y_pred")
-    b = again.predict(test).select("row_id", "y_pred")
+    assert again.model.settings == settings
+    a, b = (m.predict(test, ranked=True) for m in (model, again))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_extra_trees_is_reproducible(spark, sf_small):
-    train, test = C.train_test_lines(spark, sf_small)
-    one = Classifier.fit(ExtraTreesLearner(trees=4, max_depth=5), train).predict(test)
-    two = Classifier.fit(ExtraTreesLearner(trees=4, max_depth=5), train).predict(test)
-    assert one.exceptAll(two).count() == 0
-
-
-def test_adaboost_handles_odd_rows(spark, odd_dir):
+def test_odd_rows_get_a_prediction(spark, odd_dir):
     # Lines with missing statistics and repeated keys still get one prediction each.
     train, test = C.train_test_lines(spark, odd_dir)
-    model = Classifier.fit(AdaBoostLearner(rounds=3), train)
-    out = model.predict(test)
-    assert out.count() == test.count()
-    assert out.where(F.col("y_pred").isNull()).count() == 0
+    for settings in (Stumps(rounds=3), FAMILIES["Logistic Regression"]):
+        out = Classifier.fit(settings, train).predict(test)
+        assert out.count() == test.count()
+        assert out.where(F.col("y_pred").isNull()).count() == 0
 
 
 def test_feature_importance_shares(spark, sf_small):
@@ -112,30 +106,17 @@ def test_score_matches_every_line(spark, sf_small):
 def test_scoring_refuses_model_without_probabilities(spark, sf_small):
     train, test = C.train_test_lines(spark, sf_small)
     path = scratch_path(spark, "ridge-model")
-    Classifier.fit(RidgeLearner(), train).save(spark, path)
+    Classifier.fit(Ridge(), train).save(spark, path)
     with pytest.raises(ValueError):
         C.score_with_stored(spark, path, test)
 
 
-@pytest.mark.parametrize("learner", [DepthwiseBoosting(rounds=3), LeafwiseBoosting(rounds=3, leaves=8),
-                                     SymmetricBoosting(rounds=3, depth=3)],
-                         ids=["depthwise", "leafwise", "symmetric"])
-def test_boosting_runs_and_loss_never_rises(spark, sf_small, learner):
-    train, test = C.train_test_lines(spark, sf_small)
-    model = Classifier.fit(learner, train)
-    losses = [h["learn_loss"] for h in model.learner.history]
-    assert len(losses) == 3
-    assert all(b <= a + 1e-6 for a, b in zip(losses, losses[1:]))
-    out = model.predict(test)
-    assert out.count() == test.count()
-    bad = out.where(F.abs(F.aggregate("probs", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-6).count()
-    assert bad == 0
-
-
-def test_forest_does_not_depend_on_the_layout_of_its_input(spark):
-    # Made-up points in two classes.
-    points = spark.range(400).select(F.col("id").alias("row_id"), (F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 11).cast("double").alias("y"),
-                                     ((F.col("id") * 13 % 17) > 8).cast("double").alias("label"))
-    found = [{r.row_id: tuple(r.scores) for r in RandomForestLearner(trees=5, max_depth=4).fit(points.repartition(n), ["x", "y"], 2).scores(points, ["x", "y"]).collect()}
-             for n in (1, 5)]
-    assert found[0] == found[1] and len(found[0]) == 400
+def test_stored_loss_is_that_of_the_reloaded_model(spark, sf_small):
+    train, _ = C.train_test_lines(spark, sf_small)
+    path = scratch_path(spark, "booster")
+    Classifier.fit(replace(FAMILIES["CatBoost"], rounds=4), train).save(spark, path)
+    model = Classifier.load(spark, path)
+    loss = model.model.arrays["loss"]
+    assert len(loss) == 4 and all(b <= a + 1e-6 for a, b in zip(loss, loss[1:]))
+    own = F.get("probs", F.array_position(F.lit(model.classes), F.col("y_true")).cast("int") - 1)
+    assert model.predict(train).agg(F.avg(-F.log(own))).first()[0] == pytest.approx(loss[-1], abs=1e-6)
