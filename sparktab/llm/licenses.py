@@ -96,7 +96,7 @@ class Scanner:
     @staticmethod
     def _in_braces(text: str) -> set[int]:
         """Places of the words in braces, which a span of the text must hold."""
-        counts = [len(WORD.findall(part.encode())) for part in re.split("[{}]", text)]
+        counts = [len(WORD.findall(part.lower().encode())) for part in re.split("[{}]", text)]
         return {sum(counts[:i]) + k for i in range(1, len(counts), 2) for k in range(counts[i])}
 
     @staticmethod

@@ -24,6 +24,8 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each segment, scaled so that the product of two rows bounds the inner product."""
     cuts = np.unique(np.linspace(0, vectors.shape[1], segments + 1).astype(int))
     parts = [vectors[:, a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    if not parts:  # vectors without components: every product is 0
+        return np.zeros((len(vectors), 1))
     return np.stack([f(p, axis=1) * math.sqrt(p.shape[1]) for p in parts for f in (np.mean, np.std)], axis=1)
 
 

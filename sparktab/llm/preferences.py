@@ -27,11 +27,12 @@ FIELDS = ("prompt string, chosen string, rejected string, prompt_ids array<int>,
 Turn = tuple[str, str]
 
 
-def segments(turns: list[Turn], learned_role: str) -> Iterator[tuple[str, int]]:
-    """Rendered parts of some turns, each with 1 if it is learned from."""
+def segments(turns: list[Turn], learned_role: str) -> Iterator[tuple[str, int, bool]]:
+    """Rendered parts of some turns, each with 1 if it is learned from, and whether it ends the turn."""
     for role, text in turns:
-        yield f"<|{role}|>\n", 0
-        yield f"{text}{END}", int(role == learned_role)
+        yield f"<|{role}|>\n", 0, False
+        yield text, int(role == learned_role), False
+        yield END, int(role == learned_role), True
 
 
 def common_turns(chosen: list[Turn], rejected: list[Turn]) -> int:
@@ -44,7 +45,9 @@ def _tokenizer(definition: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # a turn's text can't end the turn: control tokens in it stay plain text
+    return tokenizer
 
 
 def format_pairs(pairs: DataFrame, chosen_col: str = "chosen", rejected_col: str = "rejected", learned_role: str = "assistant",
@@ -66,9 +69,10 @@ def format_pairs(pairs: DataFrame, chosen_col: str = "chosen", rejected_col: str
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
 
-        def encoded(parts: list[tuple[str, int]]) -> tuple[str, list[int], list[int]]:
-            found = [(e.ids, learned) for e, (_, learned) in zip(tokenizer.encode_batch_fast([p for p, _ in parts], add_special_tokens=False), parts)]
-            return "".join(p for p, _ in parts), [i for own, _ in found for i in own], [learned for own, learned in found for _ in own]
+        def encoded(parts: list[tuple[str, int, bool]]) -> tuple[str, list[int], list[int]]:
+            plain = tokenizer.encode_batch_fast([p for p, _, _ in parts], add_special_tokens=False)
+            found = [([tokenizer.token_to_id(END)] if ends else e.ids, learned) for e, (_, learned, ends) in zip(plain, parts)]
+            return "".join(p for p, _, _ in parts), [i for own, _ in found for i in own], [learned for own, learned in found for _ in own]
 
         for whole in batches:
             for first in range(0, whole.num_rows, 256):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.llm.components import connected_components
-from sparktab.llm.storage import materialise
+from sparktab.llm.storage import fresh_name, materialise
 
 # Addresses that a page names as its canonical form or redirects to.
 CANONICAL_LINK = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
@@ -109,7 +109,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url",
     """
     url = F.col(url_col)
     made = ("host", "path", "rule", "verdict")
-    kept = [F.col(c) for c in pages.columns if c not in made]
+    kept = [c for c in pages.columns if c.lower() not in made]
+    alias, barred, longest = (fresh_name(pages, n) for n in ("_alias", "_blocked", "_longest"))
     targets = F.concat(*[F.regexp_extract_all(html_col, F.lit(pattern), F.lit(1)) for pattern in (CANONICAL_LINK, REDIRECT)])
     base = resolved(url, F.regexp_extract(html_col, BASE_ADDRESS, 1))
     found = (pages.select(url.alias("source"), base.alias("base"), F.explode(targets).alias("target"))
@@ -133,10 +134,9 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url",
     grouped = materialise(per_alias.join(roots, "alias", "left").withColumn("root", F.coalesce("root", "alias")), "alias-groups")
     decided = grouped.groupBy("root").agg(F.bool_or("allowed").alias("any_allowed"), F.bool_or("blocked").alias("any_blocked"))
     blocked = materialise(grouped.join(decided.where("any_blocked and not any_allowed").select("root"), "root")
-                          .select(F.col("alias").alias("_alias"), F.lit(True).alias("_blocked")), "blocked-aliases")
+                          .select(F.col("alias").alias(alias), F.lit(True).alias(barred)), "blocked-aliases")
 
     own = pages.select(*kept, host_of(url).alias("host"), path_of(url).alias("path"),
-                       longest_rule(host_of(url), path_of(url), rules).alias("_longest"), alias_key(url).alias("_alias"))
-    verdict = F.coalesce(F.col("_longest.action"), F.when(F.col("_blocked"), F.lit("block")), F.lit("allow"))
-    return (own.join(blocked, "_alias", "left")
-            .select(*[F.col(c) for c in pages.columns if c not in made], "host", "path", F.col("_longest.rule").alias("rule"), verdict.alias("verdict")))
+                       longest_rule(host_of(url), path_of(url), rules).alias(longest), alias_key(url).alias(alias))
+    verdict = F.coalesce(F.col(longest)["action"], F.when(F.col(barred), F.lit("block")), F.lit("allow"))
+    return own.join(blocked, alias, "left").select(*kept, "host", "path", F.col(longest)["rule"].alias("rule"), verdict.alias("verdict"))

@@ -49,6 +49,7 @@ def test_similar_notices_are_told_apart():
         f"{work.replace('the', 'a')} Attribution-NonCommercial 4.0 International License": ["cc-by-nc"], f"{work} License": [],
         "Licensed under CC BY-SA 4.0": ["cc-by-sa"], "Licensed under CC BY 4.0": ["cc-by"], "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
         "This work is licensed under the GNU Lesser General Public License, version 3": ["lgpl"],
+        f"{work} Attribution-NonCommercial-ShareAlike 2.5 License": ["cc-by-nc-sa"], "licensed under the GNU Free Public License, version 3": [],
         "This work is licensed under the GNU General Public License, version 3": ["gpl"], "Licensed under CC0 1.0": ["cc0"],
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl"],
         "Licensed under CC BY 4.0. Released under the MIT License.": ["cc-by", "mit"]}

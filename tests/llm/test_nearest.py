@@ -35,3 +35,8 @@ def test_few_vectors_nulls_and_repeated_rows(spark):
     vectors = spark.createDataFrame(rows, "id long, vector array<long>")
     assert collected(nearest.top_k(vectors, vectors, 5)) == {1: [(1, 2, 11)], 2: [(1, 1, 11)]}
     assert nearest.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_vectors_without_components_score_nothing(spark):
+    vectors = spark.createDataFrame([(1, []), (2, []), (3, [])], "id long, vector array<long>")
+    assert collected(nearest.top_k(vectors, vectors.where("id = 1"), 5)) == {1: [(1, 2, 0), (2, 3, 0)]}

@@ -45,3 +45,10 @@ def test_given_links_clashing_names_and_no_pages(spark):
     links = spark.createDataFrame([("http://a.com/1", "http://c.net/z1"), (None, "x")], "source string, target string")
     assert [r["verdict"] for r in url_filter.judge(pages, RULES, links=links).collect()] == ["block"]
     assert url_filter.judge(pages.limit(0), RULES).count() == 0
+
+
+def test_names_that_clash_with_the_operator_s_own(spark):
+    pages = spark.createDataFrame([(1, "http://c.net/zz", None, "a", "b", "old")], "page_id long, url string, html string, _alias string, _blocked string, Verdict string")
+    found = url_filter.judge(pages, RULES)
+    assert found.columns == ["page_id", "url", "html", "_alias", "_blocked", "host", "path", "rule", "verdict"]
+    assert found.first()["verdict"] == "block" and found.first()["_alias"] == "a"
