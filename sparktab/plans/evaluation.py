@@ -6,6 +6,10 @@ Prediction lines written twice after a restart are collapsed to one per
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -269,3 +273,55 @@ def errors_by_country(spark: SparkSession, folder: str) -> DataFrame:
     c = errs.groupBy("run_id", "true_country").agg(F.count(F.lit(1)).alias("errors"))
     w = Window.partitionBy("run_id").orderBy(F.desc("errors"), F.asc("true_country"))
     return c.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+PAIRED_RUN_COMPARISON_SQL = """
+WITH p AS (SELECT run_id, row_id, any_value(y_pred = y_true) AS ok FROM match_predictions GROUP BY run_id, row_id),
+c AS (SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared_lines, count(*) FILTER (a.ok AND b.ok) AS both_right,
+             count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right, count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right,
+             count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong
+      FROM p a JOIN p b ON a.row_id = b.row_id AND a.run_id < b.run_id GROUP BY ALL)
+SELECT *, CASE WHEN only_a_right + only_b_right = 0 THEN 0.0
+               ELSE (only_a_right - only_b_right) / sqrt(only_a_right + only_b_right) END AS z FROM c
+"""
+
+
+def compare_runs(predicted: DataFrame) -> DataFrame:
+    """For every two runs, how often both, either or none are right on the lines that both predicted.
+
+    Each line becomes one row that says which runs predicted it, and which were
+    right.  Tasks turn such rows into two 0/1 matrices, whose products count all
+    pairs of runs at once, so predictions are never joined with each other.
+    """
+    right = F.coalesce(F.col("y_pred") == F.col("y_true"), F.lit(False))
+    runs = sorted(r[0] for r in predicted.select("run_id").distinct().collect())
+    place = predicted.sparkSession.sparkContext.broadcast({r: i for i, r in enumerate(runs)})
+    lines = predicted.groupBy("row_id").agg(F.collect_set("run_id").alias("runs"), F.collect_set(F.when(right, F.col("run_id"))).alias("right"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 2, len(runs), len(runs)), np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 4096):
+                tables = np.zeros((2, min(4096, batch.num_rows - first), len(runs)))
+                for table, column in zip(tables, batch.slice(first, 4096).columns):
+                    lists = column.flatten().to_numpy()
+                    table[np.repeat(np.arange(len(column)), column.value_lengths().to_numpy()), [place.value[r] for r in lists.tolist()]] = 1
+                total += np.array([[a.T @ b for b in tables] for a in tables]).astype(np.int64)
+        a, b = np.nonzero(np.triu(total[0, 0], 1))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, total[0, 0, a, b], total[1, 1, a, b], total[1, 0, a, b], total[0, 1, a, b])],
+                                         names=["a", "b", "shared", "both", "right_a", "right_b"])
+
+    counts = lines.select("runs", "right").mapInArrow(count, "a long, b long, shared long, both long, right_a long, right_b long")
+    counts = counts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("shared", "both", "right_a", "right_b")])
+    only_a, only_b = F.col("right_a") - F.col("both"), F.col("right_b") - F.col("both")
+    name = F.lit(runs)
+    return counts.select(
+        F.element_at(name, F.col("a").cast("int") + 1).alias("run_a"), F.element_at(name, F.col("b").cast("int") + 1).alias("run_b"),
+        F.col("shared").alias("shared_lines"), F.col("both").alias("both_right"), only_a.alias("only_a_right"), only_b.alias("only_b_right"),
+        (F.col("shared") - F.col("both") - only_a - only_b).alias("both_wrong"),
+        F.coalesce(F.try_divide((only_a - only_b).cast("double"), F.sqrt(only_a + only_b)), F.lit(0.0)).alias("z"))
+
+
+def paired_run_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one run's lead over another is more than chance, on the lines that both predicted."""
+    return compare_runs(read_table(spark, folder, "match_predictions").select("run_id", "row_id", "y_true", "y_pred"))

@@ -17,6 +17,7 @@ CASES = [
     (E.misclassified_countries, E.MISCLASSIFIED_COUNTRIES_SQL, ["run_id", "row_id"]),
     (E.same_country_error_rate, E.SAME_COUNTRY_ERROR_RATE_SQL, ["run_id"]),
     (E.errors_by_country, E.ERRORS_BY_COUNTRY_SQL, ["run_id", "true_country"]),
+    (E.paired_run_comparison, E.PAIRED_RUN_COMPARISON_SQL, ["run_a", "run_b"]),
 ]
 
 
