@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from sparktab.llm.arrays import chunks, text_bytes
 from sparktab.llm.storage import materialise
-from sparktab.llm.tokens import read_tokenizer, word_tokens
+from sparktab.llm.tokens import id_bytes, read_tokenizer, word_tokens
 
 K1, B = 1.2, 0.75
 _DIMENSIONS = 64  # of the vectors that order documents
@@ -172,6 +172,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    width = f"<u{id_bytes(definition.value, end_id)}"  # of stored ids: they are most of what is written and shuffled
     id_field = T.StructField("id", docs.schema[id_col].dataType)
     schema = T.StructType([id_field, T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
                            T.StructField("ids", T.BinaryType()), T.StructField("doc_tokens", T.LongType()),
@@ -180,11 +181,11 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, row = word_tokens(definition.value), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                own = batch.slice(at, 128)
+            for at, to in chunks(text_bytes(batch.column(1))[1], 4 << 20):
+                own = batch.slice(at, to - at)
                 ids, starts = encoder.encode(own.column(1).to_pylist(), end_id)
-                ids = ids.astype("<u4", copy=False)
-                for first, end in chunks(4 * starts):
+                ids = ids.astype(width)
+                for first, end in chunks(ids.itemsize * starts):
                     yield pa.RecordBatch.from_arrays(
                         [own.column(0).slice(first, end - first), pa.array(np.arange(row + first, row + end)),
                          pa.array([ids[a:b].tobytes() for a, b in zip(starts[first:end], starts[first + 1:end + 1])], pa.binary())], names=["id", "row", "ids"])
@@ -192,13 +193,13 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
 
     encoded = materialise(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
         encode, T.StructType([id_field, T.StructField("row", T.LongType()), T.StructField("ids", T.BinaryType())])), "token-ids")
-    statistics = count_terms(encoded)
+    statistics = count_terms(encoded, width)
     shared = context.broadcast(statistics)
-    ordered = in_similar_order(encoded, statistics, max(statistics.documents / shard_docs, statistics.tokens / shard_tokens))
+    ordered = in_similar_order(encoded, width, statistics, max(statistics.documents / shard_docs, statistics.tokens / shard_tokens))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
-        for keys, ids, starts in shards(batches, shard_docs, shard_tokens):
+        for keys, ids, starts in shards(batches, shard_docs, shard_tokens, width):
             pieces = np.array(pack_shard(ids, starts, window, shared.value), np.int64)
             doc, start, length, own, offset = pieces.T
             at = starts[doc] + start
@@ -206,33 +207,33 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window
                 part = slice(first, first + 1024)
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(doc[part])), pa.array(start[part]), pa.array(length[part]),
-                     pa.array([ids[a:a + n].tobytes() for a, n in zip(at[part], length[part])], pa.binary()),
+                     pa.array([ids[a:a + n].astype("<u4").tobytes() for a, n in zip(at[part], length[part])], pa.binary()),
                      pa.array(np.diff(starts)[doc[part]]), pa.array(own[part] + sequence), pa.array(offset[part])], names=schema.names)
             sequence += int(own[-1]) + 1
 
     return ordered.select("id", "ids").mapInArrow(rows, schema)
 
 
-def stored_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of a column of little-endian unsigned 32-bit ids, and where each row starts."""
+def stored_ids(column: pa.Array, width: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a column of ids of the given width, and where each row starts."""
     data, starts = text_bytes(column)
-    return data.view("<u4"), starts // 4
+    return data.view(width), starts // np.dtype(width).itemsize
 
 
-def parts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def parts(column: pa.Array, width: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """A column's rows (from, to), ids and starts, about a megabyte at a time."""
-    ids, starts = stored_ids(column)
+    ids, starts = stored_ids(column, width)
     for first, end in chunks(4 * starts):
         yield first, end, ids[starts[first]:starts[end]], starts[first:end + 1] - starts[first]
 
 
-def count_terms(encoded: DataFrame) -> Statistics:
+def count_terms(encoded: DataFrame, width: str) -> Statistics:
     """Statistics of all documents."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = tokens = 0
         holders = np.zeros(0, np.int64)
         for batch in batches:
-            for first, end, ids, starts in parts(batch.column(0)):
+            for first, end, ids, starts in parts(batch.column(0), width):
                 more = np.bincount(distinct_terms(ids, starts)[1], minlength=len(holders))
                 more[:len(holders)] += holders
                 holders, documents, tokens = more, documents + end - first, tokens + len(ids)
@@ -246,7 +247,7 @@ def count_terms(encoded: DataFrame) -> Statistics:
     return Statistics(int(totals[-2]), int(totals[-1]), totals[:-2])
 
 
-def in_similar_order(encoded: DataFrame, statistics: Statistics, shards: float) -> DataFrame:
+def in_similar_order(encoded: DataFrame, width: str, statistics: Statistics, shards: float) -> DataFrame:
     """Documents sorted so that those that share weighty terms are close, over all partitions."""
     depth = min(_MOST_CUTS, max(0, int(np.ceil(np.log2(max(1.0, shards))))))
     context = encoded.sparkSession.sparkContext
@@ -255,7 +256,7 @@ def in_similar_order(encoded: DataFrame, statistics: Statistics, shards: float)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, ids, starts in parts(batch.column(0)):
+            for _, _, ids, starts in parts(batch.column(0), width):
                 yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in document_vectors(ids, starts, *shared.value)], pa.binary())], names=["vector"])
 
     one_in = max(1, statistics.documents // (_SAMPLED << depth))
@@ -264,7 +265,7 @@ def in_similar_order(encoded: DataFrame, statistics: Statistics, shards: float)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, ids, starts in parts(batch.column(2)):
+            for first, end, ids, starts in parts(batch.column(2), width):
                 leaf, along = tree.value.find(document_vectors(ids, starts, *shared.value))
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, end - first) for c in batch.columns), pa.array(leaf), pa.array(along)],
                                                  names=["id", "row", "ids", "leaf", "along"])
@@ -275,7 +276,7 @@ def in_similar_order(encoded: DataFrame, statistics: Statistics, shards: float)
     return materialise(placed, "placed-documents").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def shards(batches: Iterator[pa.RecordBatch], most_docs: int, most_tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def shards(batches: Iterator[pa.RecordBatch], most_docs: int, most_tokens: int, width: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Keys, token ids and starts of a task's documents, a bounded number at a time."""
     keys, parts, lengths = [], [], []
 
@@ -285,7 +286,7 @@ def shards(batches: Iterator[pa.RecordBatch], most_docs: int, most_tokens: int)
     for batch in batches:
         for first in range(0, batch.num_rows, 128):
             own = batch.slice(first, 128)
-            ids, starts = stored_ids(own.column(1))
+            ids, starts = stored_ids(own.column(1), width)
             keys.append(own.column(0)), parts.append(ids), lengths.append(np.diff(starts))
             if sum(map(len, keys)) >= most_docs or sum(map(len, parts)) >= most_tokens:
                 yield closed()
