@@ -247,33 +247,51 @@ def count_terms(encoded: DataFrame, width: str) -> Statistics:
     return Statistics(int(totals[-2]), int(totals[-1]), totals[:-2])
 
 
+def order_keys(leaf: np.ndarray, along: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Numbers that sort documents by leaf, then by place along it; equal documents are spread by a hash of their row."""
+    bits = along.astype(np.float32).view(np.uint32)
+    place = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.int64)
+    spread = (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    return (leaf << 50) | (place << 18) | spread
+
+
 def in_similar_order(encoded: DataFrame, width: str, statistics: Statistics, shards: float) -> DataFrame:
-    """Documents sorted so that those that share weighty terms are close, over all partitions."""
+    """Documents sorted so that those that share weighty terms are close, over all partitions.
+
+    A bounded sample teaches both the order and where to cut it into
+    partitions, so each document's ids are sent once and not stored again.
+    """
     depth = min(_MOST_CUTS, max(0, int(np.ceil(np.log2(max(1.0, shards))))))
-    context = encoded.sparkSession.sparkContext
+    spark = encoded.sparkSession
     directions = np.random.default_rng(0).standard_normal((len(statistics.holders), _DIMENSIONS), np.float32)
-    shared = context.broadcast((statistics, directions))
+    shared = spark.sparkContext.broadcast((statistics, directions))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, ids, starts in parts(batch.column(0), width):
-                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in document_vectors(ids, starts, *shared.value)], pa.binary())], names=["vector"])
+            for first, end, ids, starts in parts(batch.column(1), width):
+                found = [v.tobytes() for v in document_vectors(ids, starts, *shared.value)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(found, pa.binary())], names=["row", "vector"])
 
     one_in = max(1, statistics.documents // (_SAMPLED << depth))
-    sample = encoded.where(F.pmod(F.xxhash64("row"), F.lit(one_in)) == 0).select("ids").mapInArrow(vectors, "vector binary").toArrow()
-    tree = context.broadcast(SimilarOrder.learn(np.frombuffer(b"".join(sample.column("vector").to_pylist()), np.float32).reshape(-1, _DIMENSIONS), depth))
+    sample = encoded.where(F.pmod(F.xxhash64("row"), F.lit(one_in)) == 0).select("row", "ids").mapInArrow(vectors, "row long, vector binary").toArrow()
+    sampled = np.frombuffer(b"".join(sample.column("vector").to_pylist()), np.float32).reshape(-1, _DIMENSIONS)
+    order = SimilarOrder.learn(sampled, depth)
+    keys = np.sort(order_keys(*order.find(sampled), sample.column("row").to_numpy()))
+    partitions = max(1, min(int(shards / 4), len(keys)))  # their size stays the same as the corpus grows
+    tree = spark.sparkContext.broadcast((order, keys[np.arange(1, partitions) * len(keys) // partitions]))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, cuts = tree.value
         for batch in batches:
             for first, end, ids, starts in parts(batch.column(2), width):
-                leaf, along = tree.value.find(document_vectors(ids, starts, *shared.value))
-                yield pa.RecordBatch.from_arrays([*(c.slice(first, end - first) for c in batch.columns), pa.array(leaf), pa.array(along)],
-                                                 names=["id", "row", "ids", "leaf", "along"])
-
-    placed = encoded.select("id", "row", "ids").mapInArrow(
-        places, T.StructType([*encoded.schema.fields, T.StructField("leaf", T.LongType()), T.StructField("along", T.FloatType())]))
-    order = ("leaf", "along", "row")
-    return materialise(placed, "placed-documents").repartitionByRange(*order).sortWithinPartitions(*order)
+                own = batch.slice(first, end - first)
+                key = order_keys(*order.find(document_vectors(ids, starts, *shared.value)), own.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(2), pa.array(key), pa.array(np.searchsorted(cuts, key, "right").astype(np.int32))],
+                                                 names=["id", "ids", "key", "part"])
+
+    schema = T.StructType([encoded.schema["id"], encoded.schema["ids"], T.StructField("key", T.LongType()), T.StructField("part", T.IntegerType())])
+    placed = encoded.select("id", "row", "ids").mapInArrow(places, schema)
+    return placed.repartitionById(partitions, "part").sortWithinPartitions("key")
 
 
 def shards(batches: Iterator[pa.RecordBatch], most_docs: int, most_tokens: int, width: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:

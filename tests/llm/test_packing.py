@@ -44,6 +44,13 @@ def test_any_number_of_vectors_can_be_ordered():
         assert len(leaf) == len(along) == count and all(8 <= x < 16 for x in leaf)
 
 
+def test_keys_sort_by_leaf_then_place_and_spread_equal_documents():
+    leaf, along = np.array([4, 4, 4, 5, 5]), np.array([-2.5, -0.5, 3.0, -9.0, -9.0], np.float32)
+    keys = packing.order_keys(leaf, along, np.arange(5))
+    assert (np.diff(keys[:4]) > 0).all() and keys[4] != keys[3] and keys[4] >> 18 == keys[3] >> 18
+    assert (packing.order_keys(np.full(1, 8191), np.full(1, np.inf), np.full(1, 1 << 50)) > 0).all()
+
+
 def test_similar_documents_stored_apart_share_windows(spark):
     # Made-up documents on 32 topics, 16 on each; any 128 in a row hold only 4 on the same one.
     rng = np.random.default_rng(8)
