@@ -49,10 +49,8 @@ class OneHotEncoder:
         guard = _unseen_guard(c, self.categories, f"category of {self.col}")
         kept = self.categories[1:] if self.drop_first else self.categories
         out = {}
-        for i, v in enumerate(kept):
-            flag = (c == F.lit(v)).cast("int")
-            # The guard is NULL for known values; attach it to the first column only.
-            out[f"{self.prefix}_{v}"] = F.coalesce(guard.cast("int"), flag) if i == 0 else flag
+        for v in kept:  # the guard is NULL for known values; every column has it, as any may be read alone
+            out[f"{self.prefix}_{v}"] = F.coalesce(guard.cast("int"), (c == F.lit(v)).cast("int"))
         return out
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -54,10 +54,8 @@ def confusion_matrix(pred: DataFrame, run: str = "run_id", truth: str = "y_true"
             .select(run, truth, guess, F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def per_class_counts(pred: DataFrame, run: str = "run_id", truth: str = "y_true",
-                     guess: str = "y_pred") -> DataFrame:
-    """Per (run, class): support (true rows), predicted rows and correct rows."""
-    counts = confusion_counts(pred, run, truth, guess)
+def class_counts(counts: DataFrame, run: str = "run_id", truth: str = "y_true", guess: str = "y_pred") -> DataFrame:
+    """Per (run, class): support (true rows), predicted rows and correct rows, from :func:`confusion_counts`."""
     sides = F.array(
         F.struct(F.col(truth).alias("class"), F.col("count").alias("support"),
                  F.lit(0).cast("long").alias("predicted"),
@@ -74,7 +72,12 @@ def per_class_counts(pred: DataFrame, run: str = "run_id", truth: str = "y_true"
 def class_scores(pred: DataFrame, run: str = "run_id", truth: str = "y_true",
                  guess: str = "y_pred") -> DataFrame:
     """Precision, recall, F1 and support per (run, class); 0/0 gives 0."""
-    c = per_class_counts(pred, run, truth, guess)
+    return scores_of_counts(confusion_counts(pred, run, truth, guess), run, truth, guess)
+
+
+def scores_of_counts(counts: DataFrame, run: str = "run_id", truth: str = "y_true", guess: str = "y_pred") -> DataFrame:
+    """As :func:`class_scores`, from the counts of each (run, truth, prediction)."""
+    c = class_counts(counts, run, truth, guess)
     p = _safe_div(F.col("correct"), F.col("predicted"))
     r = _safe_div(F.col("correct"), F.col("support"))
     scored = c.withColumn("precision", p).withColumn("recall", r)

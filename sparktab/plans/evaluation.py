@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sparktab.functions.features import map_values
 from sparktab.operators import metrics as M
-from sparktab.sources.tables import read_table
+from sparktab.session import scratch_path
+from sparktab.sources.tables import read_table, store_and_read
 
 # Country assigned to a league that has no country in the reference list.
 DEFAULT_COUNTRY = "Autre"
@@ -275,6 +276,29 @@ def errors_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return c.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+BLENDED_PREDICTIONS_SQL = """
+WITH p AS (SELECT run_id, row_id, any_value(y_true) AS y_true, any_value(y_pred) AS y_pred, any_value(probs) AS probs, any_value(classes) AS classes
+           FROM match_predictions JOIN model_runs USING (run_id) GROUP BY run_id, row_id),
+r AS (SELECT row_id, count(*) AS runs, arg_min(y_true, run_id) AS y_true FROM p GROUP BY row_id),
+e AS (SELECT row_id, y_pred, classes, probs, unnest(range(1, len(classes) + 1)) AS i FROM p),
+c AS (SELECT row_id, classes[i] AS class, sum(CASE WHEN isnan(probs[i]) THEN 0 ELSE coalesce(probs[i], 0) END) AS total,
+             count(*) FILTER (y_pred = classes[i]) AS agreeing_runs FROM e GROUP BY row_id, classes[i]),
+b AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY round(total / runs, 9) DESC, class) AS place FROM c JOIN r USING (row_id))
+SELECT row_id, y_true, class AS y_pred, total / runs AS probability, runs, agreeing_runs FROM b WHERE place = 1
+"""
+
+CHAMPION_SCORES_BY_LEAGUE_SQL = f"""
+WITH w AS ({WEIGHTED_SCORES_SQL}), best AS (SELECT run_id FROM w ORDER BY round(f1, 9) DESC, run_id LIMIT 1),
+p AS (SELECT DISTINCT row_id, y_true, y_pred FROM match_predictions JOIN best USING (run_id)),
+l AS (SELECT y_true AS league FROM p UNION SELECT y_pred FROM p),
+wrong AS (SELECT y_true, y_pred, row_number() OVER (PARTITION BY y_true ORDER BY count(*) DESC, y_pred) AS place FROM p WHERE y_true <> y_pred GROUP BY y_true, y_pred),
+n AS (SELECT league, count(*) FILTER (y_true = league) AS support, count(*) FILTER (y_pred = league) AS predicted,
+             count(*) FILTER (y_true = league AND y_pred = league) AS correct, count(*) AS lines FROM l CROSS JOIN p GROUP BY league)
+SELECT league, best.run_id, support, support / lines AS test_share, coalesce(correct / nullif(predicted, 0), 0) AS precision,
+       coalesce(correct / nullif(support, 0), 0) AS recall, wrong.y_pred AS confused_with
+FROM n CROSS JOIN best LEFT JOIN wrong ON wrong.y_true = league AND place = 1
+"""
+
 PAIRED_RUN_COMPARISON_SQL = """
 WITH p AS (SELECT run_id, row_id, any_value(y_pred = y_true) AS ok FROM match_predictions GROUP BY run_id, row_id),
 c AS (SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared_lines, count(*) FILTER (a.ok AND b.ok) AS both_right,
@@ -325,3 +349,43 @@ def compare_runs(predicted: DataFrame) -> DataFrame:
 def paired_run_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether one run's lead over another is more than chance, on the lines that both predicted."""
     return compare_runs(read_table(spark, folder, "match_predictions").select("run_id", "row_id", "y_true", "y_pred"))
+
+
+def champion_scores_by_league(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the best run for each league, with the league it is most often taken for.
+
+    The log is read once; all else follows from its counts by run, true and predicted league.
+    """
+    log = M.distinct_predictions(read_table(spark, folder, "match_predictions").select("run_id", "row_id", "y_true", "y_pred"))
+    counts = store_and_read(M.confusion_counts(log), scratch_path(spark, "confusion-counts"))
+    scores = M.scores_of_counts(counts)
+    f1 = F.round(F.sum(F.col("f1") * F.col("support")) / F.sum("support"), 9)
+    best = scores.groupBy("run_id").agg(f1.alias("f1")).orderBy(F.desc("f1"), "run_id").limit(1).select("run_id")
+    wrong = counts.where(F.col("y_true") != F.col("y_pred")).groupBy("run_id", F.col("y_true").alias("class")).agg(
+        F.min(F.struct(-F.col("count"), "y_pred"))["y_pred"].alias("confused_with"))
+    lines = counts.groupBy("run_id").agg(F.sum("count").alias("lines"))
+    found = scores.join(best, "run_id").join(lines, "run_id").join(wrong, ["run_id", "class"], "left")
+    return found.select(F.col("class").alias("league"), "run_id", "support", (F.col("support") / F.col("lines")).alias("test_share"),
+                        "precision", "recall", "confused_with")
+
+
+def blend(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """One prediction per line: the class with the highest mean probability over all runs that predicted it.
+
+    A run gives 0 to a class that it doesn't know, and to one whose probability is missing.
+    """
+    log = M.distinct_predictions(predictions).join(runs.select("run_id", "classes"), "run_id")
+    lines = log.groupBy("row_id").agg(F.count("*").alias("runs"), F.min(F.struct("run_id", "y_true"))["y_true"].alias("y_true"))
+    given = F.transform("classes", lambda c, i: F.struct(c.alias("class"), F.coalesce(F.nanvl(F.get("probs", i), F.lit(0.0)), F.lit(0.0)).alias("p"),
+                                                         (c == F.col("y_pred")).cast("long").alias("agrees")))
+    totals = log.select("row_id", F.inline(given)).groupBy("row_id", "class").agg(F.sum("p").alias("total"), F.sum("agrees").alias("agreeing_runs"))
+    mean = F.col("total") / F.col("runs")
+    best = F.min(F.struct(-F.round(mean, 9), F.col("class").alias("y_pred"), mean.alias("probability"), "agreeing_runs"))
+    found = totals.join(lines, "row_id").groupBy("row_id", "y_true", "runs").agg(best.alias("best"))
+    return found.select("row_id", "y_true", "best.y_pred", "best.probability", "runs", F.coalesce("best.agreeing_runs", F.lit(0)).alias("agreeing_runs"))
+
+
+def blended_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged runs' probabilities combined into one prediction per match line."""
+    log = read_table(spark, folder, "match_predictions").select("run_id", "row_id", "y_true", "y_pred", "probs")
+    return blend(log, read_table(spark, folder, "model_runs"))
