@@ -1,14 +1,17 @@
 """The training engine on made-up points: layouts, brute-force trees, and fits that share their passes."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparktab.models import trees
+from sparktab.models import linear, trees
 from sparktab.models.base import FAMILIES, Forest, fit_all, held_out_counts
+from sparktab.models.features import match_features
 from sparktab.models.matrix import bins_of, chosen_edges, pack, snapped
+from sparktab.sources.tables import MATCH_ROWS_SCHEMA, store_and_read
 
 
 def points(spark, rows=600):
@@ -45,6 +48,38 @@ def test_a_fold_left_out_is_never_seen(spark):
         assert np.allclose(a.scores(x), b.scores(x), atol=1e-4), name
 
 
+def test_several_folds_can_be_left_out(spark):
+    matrix = matrix_of(spark)
+    rest = pack(points(spark).where("fold = 2"), ["x", "y", "z"], 3, 3)
+    x = np.array([[i % 31, i * 7 % 17 / 17, i % 5] for i in range(600)], float)
+    for name in ("Decision Tree", "Ridge Classifier", "Logistic Regression"):
+        model = fit_all(matrix, [(SMALL[name], (0, 1))])[0]
+        assert np.allclose(model.scores(x), fit_all(rest, [(SMALL[name], None)])[0].scores(x), atol=1e-4), name
+        assert held_out_counts(matrix, [model], [(0, 1)]).sum() == 400
+
+
+def test_logistic_passes_sum_gradients_and_reach_the_least_loss(spark, monkeypatch):
+    sizes, summed = [], linear.summed
+    monkeypatch.setattr(linear, "summed", lambda matrix, work, size: sizes.append(size) or summed(matrix, work, size))
+    matrix = matrix_of(spark)
+    scale, weights, intercept = linear.fit_logistic(matrix, [(linear.Logistic(), None)])[0]
+    assert len(sizes) > 4 and set(sizes[2:]) == {4 * 3}  # a number per weight, not per pair of weights
+    gradient = weights.copy()
+    for block in matrix.blocks.collect():
+        z = scale(block.x)
+        p = np.exp(z @ weights + intercept)
+        gradient += z.T @ (p / p.sum(axis=1, keepdims=True) - np.eye(3)[block.label])
+    assert np.abs(gradient).max() < 0.1
+
+
+def test_features_compile_to_short_code(spark, tmp_path, capsys):
+    """The JVM never optimises methods of more than 8,000 bytes."""
+    lines = store_and_read(spark.createDataFrame([], MATCH_ROWS_SCHEMA), str(tmp_path / "lines"))
+    match_features(lines, ["row_id"]).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_held_out_rows_are_counted(spark):
     matrix = matrix_of(spark)
     models = fit_all(matrix, [(SMALL["Random Forest"], fold) for fold in range(3)])
