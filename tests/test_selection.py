@@ -40,6 +40,13 @@ def test_seed_robustness_laws(spark, sf_small):
     assert abs(out["std_f1"].iloc[0] - out["f1"].std(ddof=0)) < 1e-9
 
 
+def test_re_splits_share_one_packing(spark, sf_small, monkeypatch):
+    packed, pack_lines = [], selection.pack_lines
+    monkeypatch.setattr(selection, "pack_lines", lambda *args, **more: packed.append(1) or pack_lines(*args, **more))
+    assert selection.seed_robustness(spark, sf_small, seeds=(3, 4)).count() == 2
+    assert len(packed) == 1
+
+
 def test_fold_ranks_match_a_brute_force_count(spark, odd_dir):
     train, _ = C.train_test_lines(spark, odd_dir)
     from sparktab.operators import sampling as S
