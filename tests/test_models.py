@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparktab.models import linear, trees
+from sparktab.models import base, linear, stored_forests, trees
 from sparktab.models.base import FAMILIES, Forest, fit_all, held_out_counts
 from sparktab.models.features import match_features
 from sparktab.models.matrix import bins_of, chosen_edges, pack, snapped
@@ -132,6 +132,41 @@ def test_large_nodes_are_split_alike(spark):
     assert np.allclose(one.total(bins), two.total(bins))
 
 
+def test_large_forests_keep_their_subtrees_in_a_table(spark, tmp_path, monkeypatch):
+    """Such a forest never passes through the driver; it predicts like one at hand, also when it was stored and read back."""
+    i = F.col("id")
+    known = {"row_id": i, "Div": F.concat(F.lit("L"), F.floor(i % 31 / 11).cast("string")), "HS": i % 31, "AS": i * 7 % 17, "HC": F.when(i % 13 > 0, i % 5)}
+    lines = spark.range(900).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in MATCH_ROWS_SCHEMA])
+    settings = [Forest(trees=5), Forest(trees=1, max_features="all", bagged=False), Forest(trees=3, max_depth=2, bagged=False, random_cuts=True)]
+    held = base.fit_many(lines, settings)
+    matrix = matrix_of(spark)
+    counts = held_out_counts(matrix, fit_all(matrix, [(settings[0], fold) for fold in range(3)]), range(3))
+    monkeypatch.setattr(base, "HELD_ROWS", 0)
+    monkeypatch.setattr(trees, "grow_forests", None)  # it would collect whole trees
+    assert (held_out_counts(matrix, fit_all(matrix, [(settings[0], fold) for fold in range(3)]), range(3)) == counts).all()
+    for n, (a, b) in enumerate(zip(held, base.fit_many(lines, settings))):
+        b.save(spark, str(tmp_path / f"forest-{n}"))
+        again = base.Classifier.load(spark, str(tmp_path / f"forest-{n}"))
+        assert len(again.model.arrays["child"]) == settings[n].trees  # only the roots are at hand
+        one, *others = ({r.row_id: r for r in m.predict(lines).collect()} for m in (a, b, again))
+        for other in others:
+            assert len(other) == 900 and all(np.allclose(one[k].probs, other[k].probs, atol=1e-8) and one[k].y_true == other[k].y_true for k in one)
+        assert all(again.importance()[f] == pytest.approx(v) for f, v in a.importance().items())
+
+
+def test_stored_trees_go_on_below_summed_splits(spark):
+    """Where the top of a tree has splits of its own, each row votes in the one subtree that it reaches."""
+    matrix = matrix_of(spark)
+    sapling = trees.Sapling(Forest(trees=1, max_features="all", bagged=False), None, 0)
+    (top,), path = stored_forests.grow_stored(matrix, [[sapling]], 20)
+    assert (top.goes_on >= 0).sum() > 1
+    packed = stored_forests.held_out_rows(matrix, (0, 1, 2))
+    scores = stored_forests.score(spark, packed, top.trees, top.goes_on, path, 3).collect()
+    whole = trees.grow_forests(matrix, [sapling])[0]
+    rows = [(label, s.tolist()) for b in matrix.blocks.collect() for label, s in zip(b.label.tolist(), whole.total(b.bins))]
+    assert sorted((r["first"], [round(x, 6) for x in r.scores]) for r in scores) == sorted((label, [round(x, 6) for x in s]) for label, s in rows)
+
+
 def test_edges_and_exact_sums():
     values = np.arange(100.0)
     assert chosen_edges(values[:5], np.ones(5), 8).tolist() == [1, 2, 3, 4]
