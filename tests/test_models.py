@@ -1,5 +1,6 @@
 """The training engine on made-up points: layouts, brute-force trees, and fits that share their passes."""
 
+import pickle
 import re
 from dataclasses import replace
 
@@ -167,6 +168,16 @@ def test_stored_trees_go_on_below_summed_splits(spark):
     assert sorted((r["first"], [round(x, 6) for x in r.scores]) for r in scores) == sorted((label, [round(x, 6) for x in s]) for label, s in rows)
 
 
+def test_stored_trees_score_where_the_package_is_not_installed(spark, monkeypatch):
+    """Broadcast values are unpickled without the functions that come along, so they hold none of the package's classes."""
+    matrix, shared = matrix_of(spark), []
+    (top,), path = stored_forests.grow_stored(matrix, [[trees.Sapling(Forest(trees=1), None, 0)]])
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: shared.append(value) or broadcast(value))
+    stored_forests.score(spark, stored_forests.held_out_rows(matrix, (0, 1, 2)), top.trees, top.goes_on, path, 3)
+    assert shared and b"sparktab" not in pickle.dumps(shared)
+
+
 def test_edges_and_exact_sums():
     values = np.arange(100.0)
     assert chosen_edges(values[:5], np.ones(5), 8).tolist() == [1, 2, 3, 4]
