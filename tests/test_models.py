@@ -73,6 +73,25 @@ def test_logistic_passes_sum_gradients_and_reach_the_least_loss(spark, monkeypat
     assert np.abs(gradient).max() < 0.1
 
 
+def test_a_pass_standardises_rows_once_for_all_folds(spark, monkeypatch):
+    blocks, calls, scaled = (matrix := matrix_of(spark)).blocks.collect(), [], linear.Scale.__call__
+
+    def summed(matrix, work, size):
+        calls.append(0)
+        found = {}
+        for key, vector in (pair for block in blocks for pair in work(block)):
+            found[key] = found.get(key, 0) + vector
+        return found
+
+    monkeypatch.setattr(linear, "summed", summed)
+    monkeypatch.setattr(linear.Scale, "__call__", lambda self, x: calls.append(1) or scaled(self, x))
+    together = linear.fit_logistic(matrix, [(linear.Logistic(), fold) for fold in (None, 0, (0, 2))])
+    assert sum(calls) <= calls.count(0) * len(blocks)
+    for out, (scale, weights, intercept) in zip((None, 0, (0, 2)), together):
+        alone = linear.fit_logistic(matrix, [(linear.Logistic(), out)])[0]
+        assert np.allclose(scale.mean, alone[0].mean) and np.allclose(weights, alone[1], atol=1e-3) and np.allclose(intercept, alone[2], atol=1e-3)
+
+
 def test_features_compile_to_short_code(spark, tmp_path, capsys):
     """The JVM never optimises methods of more than 8,000 bytes."""
     lines = store_and_read(spark.createDataFrame([], MATCH_ROWS_SCHEMA), str(tmp_path / "lines"))
