@@ -92,6 +92,31 @@ def test_a_pass_standardises_rows_once_for_all_folds(spark, monkeypatch):
         assert np.allclose(scale.mean, alone[0].mean) and np.allclose(weights, alone[1], atol=1e-3) and np.allclose(intercept, alone[2], atol=1e-3)
 
 
+class Watched(np.ndarray):
+    """An array that counts how often it is read."""
+
+    reads = 0
+
+    def __getitem__(self, key):
+        Watched.reads += 1
+        return super().__getitem__(key)
+
+
+def test_steps_of_margin_models_are_taken_together():
+    rng, s = np.random.default_rng(0), linear.Margin()
+    z, label, order = rng.normal(size=(500, 4)), rng.integers(0, 3, 500), rng.permutation(500)
+    w, loss = np.zeros((4, 3)), 0.0
+    for t, row in enumerate(order, 700):
+        y = np.where(np.arange(3) == label[row], 1.0, -1.0)
+        short = 1 - y * (z[row] @ w)
+        rate = 1 / (s.alpha * (1 / (s.alpha * 0.01) + t))
+        w = w * (1 - rate * s.alpha) + np.outer(z[row], y * (short > 0) * rate)
+        loss += short[short > 0].sum()
+    found, met = linear._descend(z.view(Watched), label, np.zeros((4, 3)), s, order, 700)
+    assert np.allclose(found, w, atol=1e-12) and met == pytest.approx(loss)
+    assert Watched.reads < 100
+
+
 def test_features_compile_to_short_code(spark, tmp_path, capsys):
     """The JVM never optimises methods of more than 8,000 bytes."""
     lines = store_and_read(spark.createDataFrame([], MATCH_ROWS_SCHEMA), str(tmp_path / "lines"))
