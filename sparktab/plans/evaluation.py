@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktab.functions.features import map_values
@@ -373,16 +373,26 @@ def blend(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """One prediction per line: the class with the highest mean probability over all runs that predicted it.
 
     A run gives 0 to a class that it doesn't know, and to one whose probability is missing.
+    The log is shuffled by line and sorted once; a line's runs are then summed as they
+    pass by, in one column per class, so a task never holds sums of many lines.
     """
-    log = M.distinct_predictions(predictions).join(runs.select("run_id", "classes"), "run_id")
-    lines = log.groupBy("row_id").agg(F.count("*").alias("runs"), F.min(F.struct("run_id", "y_true"))["y_true"].alias("y_true"))
-    given = F.transform("classes", lambda c, i: F.struct(c.alias("class"), F.coalesce(F.nanvl(F.get("probs", i), F.lit(0.0)), F.lit(0.0)).alias("p"),
-                                                         (c == F.col("y_pred")).cast("long").alias("agrees")))
-    totals = log.select("row_id", F.inline(given)).groupBy("row_id", "class").agg(F.sum("p").alias("total"), F.sum("agrees").alias("agreeing_runs"))
-    mean = F.col("total") / F.col("runs")
-    best = F.min(F.struct(-F.round(mean, 9), F.col("class").alias("y_pred"), mean.alias("probability"), "agreeing_runs"))
-    found = totals.join(lines, "row_id").groupBy("row_id", "y_true", "runs").agg(best.alias("best"))
-    return found.select("row_id", "y_true", "best.y_pred", "best.probability", "runs", F.coalesce("best.agreeing_runs", F.lit(0)).alias("agreeing_runs"))
+    names = sorted({c for r in runs.select(F.explode("classes")).distinct().collect() for c in r if c is not None}, key=str.encode)
+    log = predictions.repartition("row_id").groupBy("row_id", "run_id").agg(*[F.any_value(c).alias(c) for c in ("y_true", "y_pred", "probs")])
+    known = runs.select("run_id", F.transform(F.lit(names), lambda c: F.array_position("classes", c).cast("int") - 1).alias("places"))
+    log = log.join(F.broadcast(known), "run_id")
+
+    def given(i: int) -> Column:
+        place = F.get("places", F.lit(i))
+        return F.when(place >= 0, F.coalesce(F.nanvl(F.get("probs", place), F.lit(0.0)), F.lit(0.0)))
+
+    totals = [F.sum(given(i)).alias(f"total_{i}") for i in range(len(names))]
+    agreeing = [F.count_if((F.col("y_pred") == c) & (F.get("places", F.lit(i)) >= 0)).alias(f"agreeing_{i}") for i, c in enumerate(names)]
+    lines = log.groupBy("row_id").agg(F.count("*").alias("runs"), F.min(F.struct("run_id", "y_true"))["y_true"].alias("y_true"), *totals, *agreeing)
+    means = [F.col(f"total_{i}") / F.col("runs") for i in range(len(names))]
+    classes = [F.when(mean.isNotNull(), F.struct((-F.round(mean, 9)).alias("order"), F.lit(c).alias("y_pred"), mean.alias("probability"),
+                                                 F.col(f"agreeing_{i}").alias("agreeing_runs"))) for i, (c, mean) in enumerate(zip(names, means))]
+    found = lines.withColumn("best", F.array_min(F.array(*classes))).where("best IS NOT NULL")
+    return found.select("row_id", "y_true", "best.y_pred", "best.probability", "runs", "best.agreeing_runs")
 
 
 def blended_predictions(spark: SparkSession, folder: str) -> DataFrame:

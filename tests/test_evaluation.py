@@ -44,3 +44,16 @@ def test_auc_with_ties(spark):
     assert abs(M.class_auc(df).first().auc - 7 / 9) < 1e-12
     curve = sorted((r.fpr, r.tpr) for r in M.roc_curve(df).collect())
     assert curve[0] == (0.0, 0.0) and curve[-1] == (1.0, 1.0)
+
+
+def test_blending_shuffles_the_log_once_and_keeps_lines_whole(spark, odd_dir):
+    plan = E.blended_predictions(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Generate" not in plan
+
+
+def test_blending_counts_only_classes_that_a_run_knows(spark):
+    runs = spark.createDataFrame([(1, ["b", "c"]), (2, ["c", "d"])], "run_id long, classes array<string>")
+    log = spark.createDataFrame([(1, 7, "c", "b", [0.6, 0.4]), (1, 7, "c", "b", [0.6, 0.4]), (2, 7, "c", "c", [0.5, None]), (1, 8, "b", "c", [0.0, float("nan")]),
+                                 (2, 9, "c", None, None)], "run_id long, row_id long, y_true string, y_pred string, probs array<double>")
+    found = {r.row_id: tuple(r)[1:] for r in E.blend(log, runs).collect()}
+    assert found == {7: ("c", "c", 0.45, 2, 1), 8: ("b", "b", 0.0, 1, 0), 9: ("c", "c", 0.0, 1, 0)}
