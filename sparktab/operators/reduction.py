@@ -14,8 +14,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparktab.operators.encoding import Standardizer
 
@@ -93,6 +95,27 @@ class PCAFit:
         return out
 
 
+def project(df: DataFrame, keep: Sequence[str], scaler: Standardizer, axes: np.ndarray, prefix: str) -> DataFrame:
+    """``keep`` and each row's place along every axis over the scaler's columns; null where one of these is.
+
+    Tasks multiply whole batches of rows: with many columns, the same sums as
+    column expressions are too long to be compiled.
+    """
+    cols, first = scaler.cols, len(keep)
+    means, stds = np.array([scaler.means[c] or 0.0 for c in cols]), np.array([scaler.stds[c] for c in cols])
+    names = [*keep, *[f"{prefix}{i + 1}" for i in range(axes.shape[1])]]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.columns[first:]
+            missing = np.any([c.is_null().to_numpy(zero_copy_only=False) for c in own], axis=0)
+            found = (np.stack([c.to_numpy(zero_copy_only=False) for c in own], axis=1) - means) / stds @ axes
+            yield pa.RecordBatch.from_arrays([*batch.columns[:first], *[pa.array(x, mask=missing) for x in found.T]], names=names)
+
+    schema = T.StructType([*[df.schema[c] for c in keep], *[T.StructField(n, T.DoubleType()) for n in names[first:]]])
+    return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(places, schema)
+
+
 def discriminant_values(df: DataFrame, cols: Sequence[str], label: str,
                         scaler: Standardizer | None = None, tol: float = 1e-10) -> np.ndarray:
     """Eigenvalues of Sw^-1 Sb (descending), the discriminant strengths."""

@@ -71,22 +71,12 @@ def build_feature_sets(lines: DataFrame, features: list[str] = NUMERIC_FEATURES,
 
     pca = R.PCAFit(features).fit(train)
     m = pca.components_for(share)
-    sets["principal"] = lines.select(*keep, *[c.alias(n) for n, c in pca.projection(m).items()])
+    sets["principal"] = R.project(lines, keep, pca.scaler, pca.components[:, :m], "PC")
 
-    labelled = train.where(F.col("Div").isNotNull())
-    k = labelled.select("Div").distinct().count()
+    k = len(codec.classes)
     if k > 2:
-        vals, axes, lda_scaler = R.discriminant_axes(labelled, features, "Div")
-        count = min(k - 1, len(features), axes.shape[1])
-        z = [lda_scaler.column(c) for c in features]
-        comps = []
-        for j in range(count):
-            expr = None
-            for i, zi in enumerate(z):
-                term = zi * F.lit(float(axes[i, j]))
-                expr = term if expr is None else expr + term
-            comps.append(expr.alias(f"LD{j + 1}"))
-        sets["discriminant"] = lines.select(*keep, *comps)
+        _, axes, lda_scaler = R.discriminant_axes(train.where(F.col("Div").isNotNull()), features, "Div")
+        sets["discriminant"] = R.project(lines, keep, lda_scaler, axes[:, :min(k - 1, len(features))], "LD")
     return sets
 
 
@@ -105,9 +95,12 @@ def write_feature_sets(spark: SparkSession, sets: dict[str, DataFrame], root: st
 
 
 def export_feature_sets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Six sets of the feed's lines, split by the prediction log (test = predicted lines)."""
-    rows = read_table(spark, folder, "match_rows")
-    lines = with_split(rows, predicted_ids(spark, folder))
+    """Six sets of the feed's lines, split by the prediction log (test = predicted lines).
+
+    Lines are joined with the log once, and stored with the columns that the sets need.
+    """
+    rows = read_table(spark, folder, "match_rows").select("row_id", "Div", "Time", *NUMERIC_FEATURES)
+    lines = store_and_read(with_split(rows, predicted_ids(spark, folder)), scratch_path(spark, "split-lines"))
     return write_feature_sets(spark, build_feature_sets(lines), root or scratch_path(spark, "feature-sets"))
 
 

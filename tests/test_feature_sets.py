@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from sparktab.operators import reduction as R
 from sparktab.plans import feature_sets
 from sparktab.plans.common import predicted_ids
 from sparktab.session import scratch_path
@@ -31,3 +32,19 @@ def test_prepare_model_sets_splits_cleaned_lines(spark, odd_dir):
     labels = report[report["feature_set"] == "labels"].set_index("split")["rows"]
     total = labels.sum()
     assert labels["test"] == -(-3 * total // 10)
+
+
+def test_exported_sets_do_not_join_the_log_again(spark, sf_small, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(feature_sets, "write_feature_sets", lambda spark, sets, root: seen.update(sets))
+    feature_sets.export_feature_sets(spark, sf_small)
+    assert len(seen) == 6
+    assert not any("Join" in df._jdf.queryExecution().toString() for df in seen.values())
+
+
+def test_projected_batches_equal_column_expressions(spark):
+    df = spark.createDataFrame([(1, 1.0, 2), (2, 4.0, 1), (3, None, 5), (4, 0.5, 9)], "row_id long, a double, b int")
+    pca = R.PCAFit(["a", "b"]).fit(df.where("a IS NOT NULL"))
+    found = {r[0]: r[1:] for r in R.project(df, ["row_id"], pca.scaler, pca.components, "PC").collect()}
+    for row in df.select("row_id", *[c.alias(n) for n, c in pca.projection(2).items()]).collect():
+        assert found[row[0]] == (None, None) if row[0] == 3 else abs(found[row[0]][0] - row[1]) + abs(found[row[0]][1] - row[2]) < 1e-12
