@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparktab.models import boosting as boosting_module
 from sparktab.models import base, linear, stored_forests, trees
 from sparktab.models.base import FAMILIES, Forest, fit_all, held_out_counts
 from sparktab.models.features import match_features
@@ -231,3 +232,15 @@ def test_edges_and_exact_sums():
     assert bins[:, 0].tolist() == [0, 1, 1, 2, 3]
     x = snapped(np.random.default_rng(0).normal(size=10_000), 10_000)
     assert x.sum() == x[::-1].sum() == pytest.approx(sum(sorted(x.tolist())), abs=0)
+
+
+def test_histograms_sum_each_group_and_bin():
+    rng = np.random.default_rng(3)
+    sizes, at, stats = [3, 1, 5], rng.integers(0, 4, 200), rng.integers(0, 9, (2, 200)).astype(float)
+    bins = np.stack([rng.integers(0, n, 200) for n in sizes], axis=1).astype(np.uint8)
+    found, first = boosting_module.histograms(at, 4, bins, stats, boosting_module.Bins.of(sizes)), [0, 3, 4]
+    for group in range(4):
+        for f, n in enumerate(sizes):
+            for b in range(n):
+                own = (at == group) & (bins[:, f] == b)
+                assert found[group, :, first[f] + b].tolist() == stats[:, own].sum(axis=1).tolist()
